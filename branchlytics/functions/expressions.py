@@ -100,3 +100,21 @@ def sql_pct(part: str, total: str, precision: int = 5) -> str:
 
 def sql_exact_mean(total: str, count: str, precision: int = 18) -> str:
     return sql_round_ratio(f"({total}) * 100", f"({count}) * 100", 2, precision)
+
+
+def ts_literal(text: str) -> Column:
+    """A timestamp_ntz literal, e.g. ``'2026-10-01 00:00:00'`` (no zone)."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def shift_months(text: str, months: int) -> str:
+    """Move a ``YYYY-MM-DD[ HH:MM:SS]`` text by whole months (day kept, clamped)."""
+    date_part, _, time_part = text.partition(" ")
+    y, m, d = (int(x) for x in date_part.split("-"))
+    index = y * 12 + (m - 1) + months
+    y, m = divmod(index, 12)
+    m += 1
+    days_in_month = [31, 29 if (y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)) else 28,
+                     31, 30, 31, 30, 31, 31, 30, 31, 30, 31][m - 1]
+    shifted = f"{y:04d}-{m:02d}-{min(d, days_in_month):02d}"
+    return f"{shifted} {time_part}" if time_part else shifted
