@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlytics.session import checkpoint_root
+
 ColumnOrName = Column | str
 
 
@@ -24,9 +26,9 @@ def dense_sequence(df: DataFrame, order: Sequence[ColumnOrName], seq_col: str =
     balanced even when many rows share a day), sorted inside each partition
     and numbered locally.  Partition sizes are counted into a table of at
     most ``partitions`` rows whose running totals give each partition's
-    offset; that small table is broadcast back.  Range bounds come from
-    seeded sampling and the local order is total, so a recomputed partition
-    gets the same numbers.
+    offset; that small table is broadcast back.  The numbered partitions are
+    checkpointed once, so sizes and positions agree even when the input comes
+    from a shuffle whose row order varies between evaluations.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +38,11 @@ def dense_sequence(df: DataFrame, order: Sequence[ColumnOrName], seq_col: str =
              .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id is (partition index << 33) + row index.
     local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Sizes and positions must come from one evaluation: a second evaluation could
+    # sample other range bounds.  A reliable checkpoint in the shared checkpoint
+    # folder fixes the numbered partitions once and survives executor loss.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_pid", (F.sum("_size").over(running) - F.col("_size"))
