@@ -33,6 +33,23 @@ def loans_on_copies(spark: SparkSession, data_dir: str, *loan_cols: str) -> Data
     return loans.join(copies, "copy_id")
 
 
+def per_copy(spark: SparkSession, data_dir: str, keys: list, measures: list,
+             where=None, loans: DataFrame | None = None) -> DataFrame:
+    """Aggregate loans per copy (and ``keys``), then attach the copy's book and branch.
+
+    Loans far outnumber copies, so aggregating before the join means the join
+    and everything after it see at most one row per copy and key instead of
+    one per loan, whichever join strategy Spark picks for the copies table.
+    Loans whose copy is unknown drop out at the join.
+    """
+    loans = loans if loans is not None else load(spark, data_dir, "loans")
+    if where is not None:
+        loans = loans.where(where)
+    agg = loans.groupBy("copy_id", *keys).agg(*measures)
+    copies = load(spark, data_dir, "copies").select("copy_id", "book_id", "branch_id")
+    return agg.join(copies, "copy_id")
+
+
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "books").select("book_id", "title")
 
@@ -75,8 +92,9 @@ def top_books(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     There is no upper bound on loan time, as in the original report.
     """
     since = ts_literal(shift_months(as_of, -months))
-    loans = loans_on_copies(spark, data_dir, "loan_at").where(F.col("loan_at") >= since)
-    counts = loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("total_borrowings"))
+    copies = per_copy(spark, data_dir, [], [F.count(F.lit(1)).alias("_n")],
+                      where=F.col("loan_at") >= since)
+    counts = copies.groupBy("book_id").agg(F.sum("_n").cast("bigint").alias("total_borrowings"))
     ranked = top_dense_ranks(counts, ["total_borrowings"], k, "borrowing_rank")
     return (ranked.join(_titles(spark, data_dir), "book_id", "left")
             .select("book_id", "title", "total_borrowings", "borrowing_rank")
@@ -129,11 +147,13 @@ def top_fine_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     join broadcasts them.
     """
     top = F.broadcast(top_borrowers(spark, data_dir, k))
-    loans = (loans_on_copies(spark, data_dir, "loan_id", "member_id")
+    loans = (load(spark, data_dir, "loans").select("loan_id", "copy_id", "member_id")
              .join(top, "member_id", "left_anti"))
     pay = load(spark, data_dir, "fine_payments").select("loan_id", "amount")
-    revenue = (loans.join(pay, "loan_id").groupBy("book_id")
-               .agg(F.sum("amount").cast("decimal(22,2)").alias("total_fine_revenue")))
+    per_copy_revenue = per_copy(spark, data_dir, [], [F.sum("amount").alias("_amount")],
+                                loans=loans.join(pay, "loan_id"))
+    revenue = (per_copy_revenue.groupBy("book_id")
+               .agg(F.sum("_amount").cast("decimal(22,2)").alias("total_fine_revenue")))
     best = keep_best(revenue, ["total_fine_revenue"])
     return (best.join(_titles(spark, data_dir), "book_id", "left")
             .select("book_id", "title", "total_fine_revenue").orderBy("book_id"))
@@ -157,15 +177,15 @@ def top_book_small_branches(spark: SparkSession, data_dir: str, k: int = 5) -> D
     The measure sums loan ids, not loans, as the original report does; a book
     held by a top branch still competes through its other copies.
     """
-    loans = loans_on_copies(spark, data_dir, "loan_id")
-    id_sum = F.sum(F.col("loan_id").cast("decimal(38,0)"))
-    by_branch = loans.groupBy("branch_id").agg(id_sum.alias("_id_sum"))
+    id_sum = F.sum(F.col("loan_id").cast("decimal(38,0)")).alias("_id_sum")
+    sums = (load(spark, data_dir, "loans").groupBy("copy_id").agg(id_sum))
+    copies = load(spark, data_dir, "copies").select("copy_id", "book_id", "branch_id")
+    by_branch = (sums.join(copies, "copy_id").groupBy("branch_id")
+                 .agg(F.sum("_id_sum").alias("_id_sum")))
     top = F.broadcast(top_k_keys(by_branch, "branch_id", ["_id_sum"], k))
-    outside = (load(spark, data_dir, "copies").select("copy_id", "book_id", "branch_id")
-               .join(top, "branch_id", "left_anti"))
-    raw = load(spark, data_dir, "loans").select("copy_id", "loan_id")
-    per_book = (outside.join(raw, "copy_id", "left").groupBy("book_id")
-                .agg(F.coalesce(id_sum, F.lit(0)).cast("decimal(38,0)")
+    outside = copies.join(top, "branch_id", "left_anti")
+    per_book = (outside.join(sums, "copy_id", "left").groupBy("book_id")
+                .agg(F.coalesce(F.sum("_id_sum"), F.lit(0)).cast("decimal(38,0)")
                      .alias("total_borrowings")))
     best = keep_best(per_book, ["total_borrowings"])
     return (best.join(_titles(spark, data_dir), "book_id", "left")
@@ -237,9 +257,10 @@ def branch_month_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     Branches come from copies; months run from the first to the last month of
     loans with a known copy.
     """
-    loans = (loans_on_copies(spark, data_dir, "loan_at")
-             .withColumn("month", month_start("loan_at")))
-    counts = loans.groupBy("branch_id", "month").agg(F.count(F.lit(1)).alias("loan_count"))
+    loans = load(spark, data_dir, "loans").withColumn("month", month_start("loan_at"))
+    counts = (per_copy(spark, data_dir, ["month"], [F.count(F.lit(1)).alias("_n")], loans=loans)
+              .groupBy("branch_id", "month")
+              .agg(F.sum("_n").cast("bigint").alias("loan_count")))
     spine = month_spine(load(spark, data_dir, "copies"), "branch_id",
                         month_bounds(counts, "month"))
     return (fill_spine(spine, counts, ["branch_id", "month"], {"loan_count": "bigint"})
@@ -284,19 +305,25 @@ def branch_month_report(spark: SparkSession, data_dir: str, days: int = LOAN_DAY
     """Monthly branch report: loans, distinct borrowers, late returns, paid fines.
 
     Paid fines are summed per loan before joining, so a loan contributes once
-    whatever number of payment rows it has.
+    whatever number of payment rows it has.  Loans are then reduced to one row
+    per (copy, month, member) before the copies join; distinct borrowers are
+    counted from those rows.
     """
-    loans = (loans_on_copies(spark, data_dir, "loan_id", "loan_at", "member_id",
-                             "returned_at")
+    loans = (load(spark, data_dir, "loans")
+             .select("loan_id", "copy_id", "loan_at", "member_id", "returned_at")
              .withColumn("month", month_start("loan_at")))
     paid = (load(spark, data_dir, "fine_payments").select("loan_id", "amount", "status")
             .where(F.col("status") == PAYMENT_SUCCESS)
             .groupBy("loan_id").agg(F.sum("amount").alias("_paid")))
     late = F.col("returned_at") > F.col("loan_at") + F.make_dt_interval(F.lit(days))
-    facts = (loans.join(paid, "loan_id", "left").groupBy("branch_id", "month")
-             .agg(F.count(F.lit(1)).alias("loan_count"),
+    cells = per_copy(spark, data_dir, ["month", "member_id"],
+                     [F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late"),
+                      F.sum("_paid").alias("_paid")],
+                     loans=loans.join(paid, "loan_id", "left"))
+    facts = (cells.groupBy("branch_id", "month")
+             .agg(F.sum("_n").cast("bigint").alias("loan_count"),
                   F.count_distinct("member_id").alias("borrowers"),
-                  F.count_if(late).alias("late_returns"),
+                  F.sum("_late").cast("bigint").alias("late_returns"),
                   F.sum("_paid").alias("fines_paid")))
     spine = month_spine(load(spark, data_dir, "copies"), "branch_id",
                         month_bounds(facts, "month"))
@@ -365,13 +392,16 @@ def books_never_borrowed_by_top_members(spark: SparkSession, data_dir: str,
     remaining books are ranked by successful fine payments on their loans.
     """
     top = F.broadcast(top_borrowers(spark, data_dir, members))
-    loans = loans_on_copies(spark, data_dir, "loan_id", "member_id")
-    touched = loans.join(top, "member_id", "left_semi").select("book_id").distinct()
+    loans = load(spark, data_dir, "loans").select("loan_id", "copy_id", "member_id")
+    touched = (per_copy(spark, data_dir, [], [F.count(F.lit(1)).alias("_n")],
+                        loans=loans.join(top, "member_id", "left_semi"))
+               .select("book_id").distinct())
     paid = (load(spark, data_dir, "fine_payments").select("loan_id", "amount", "status")
             .where(F.col("status") == PAYMENT_SUCCESS).drop("status"))
-    revenue = (loans.join(touched, "book_id", "left_anti").join(paid, "loan_id")
-               .groupBy("book_id")
-               .agg(F.sum("amount").cast("decimal(22,2)").alias("fine_revenue")))
+    revenue = (per_copy(spark, data_dir, [], [F.sum("amount").alias("_amount")],
+                        loans=loans.join(paid, "loan_id"))
+               .join(touched, "book_id", "left_anti").groupBy("book_id")
+               .agg(F.sum("_amount").cast("decimal(22,2)").alias("fine_revenue")))
     ranked = top_dense_ranks(revenue, ["fine_revenue"], k, "fine_rank")
     return (ranked.join(_titles(spark, data_dir), "book_id", "left")
             .select("book_id", "title", "fine_revenue", "fine_rank")
@@ -395,14 +425,14 @@ FROM ranked r LEFT JOIN books b USING (book_id) WHERE fine_rank <= 5 ORDER BY fi
 def books_only_outside_top_branches(spark: SparkSession, data_dir: str,
                                     branches: int = 5, k: int = 5) -> DataFrame:
     """Most borrowed books that have copies, none of them in the busiest branches."""
-    loans = loans_on_copies(spark, data_dir, "loan_id")
-    by_branch = loans.groupBy("branch_id").agg(F.count(F.lit(1)).alias("_loans"))
+    loans = per_copy(spark, data_dir, [], [F.count(F.lit(1)).alias("_n")])
+    by_branch = loans.groupBy("branch_id").agg(F.sum("_n").alias("_loans"))
     top = F.broadcast(top_k_keys(by_branch, "branch_id", ["_loans"], branches))
     copies = load(spark, data_dir, "copies").select("book_id", "branch_id")
     at_top = copies.join(top, "branch_id", "left_semi").select("book_id")
     qualifying = copies.select("book_id").distinct().join(at_top, "book_id", "left_anti")
     counts = (loans.join(qualifying, "book_id", "left_semi").groupBy("book_id")
-              .agg(F.count(F.lit(1)).alias("total_borrowings")))
+              .agg(F.sum("_n").cast("bigint").alias("total_borrowings")))
     ranked = top_dense_ranks(counts, ["total_borrowings"], k, "borrowing_rank")
     return (ranked.join(_titles(spark, data_dir), "book_id", "left")
             .select("book_id", "title", "total_borrowings", "borrowing_rank")
@@ -424,8 +454,8 @@ ORDER BY borrowing_rank, book_id"""
 
 def branch_distinct_borrower_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Branches ranked by distinct members who borrowed their copies."""
-    loans = loans_on_copies(spark, data_dir, "member_id")
-    counts = (loans.groupBy("branch_id")
+    pairs = per_copy(spark, data_dir, ["member_id"], [F.count(F.lit(1)).alias("_n")])
+    counts = (pairs.groupBy("branch_id")
               .agg(F.count_distinct("member_id").alias("distinct_members")))
     return (top_dense_ranks(counts, ["distinct_members"], k, "borrower_rank")
             .orderBy("borrower_rank", "branch_id"))

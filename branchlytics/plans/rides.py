@@ -573,8 +573,10 @@ FROM current_trips GROUP BY 1 ORDER BY 1"""
 def unused_promos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promos whose id appears on no trip row of any version."""
     p = load(spark, data_dir, "promos").select("promo_id", "promo_code", "promo_type", "quota")
+    # Distinct ids are combined map-side, so the anti join shuffles one row per
+    # promo and partition rather than one per trip.
     used = (load(spark, data_dir, "trips").select("promo_id")
-            .where(F.col("promo_id").isNotNull()))
+            .where(F.col("promo_id").isNotNull()).distinct())
     return p.join(used, "promo_id", "left_anti").orderBy("promo_id")
 
 
