@@ -226,3 +226,32 @@ g AS (SELECT *, lag(total_amount) OVER (PARTITION BY branch_id ORDER BY month) A
 SELECT branch_id, month, txn_count, total_amount,
        {sql_round_ratio("(total_amount - prev) * 10000", "prev * 100")} AS growth_pct
 FROM g ORDER BY branch_id, month"""
+
+
+# Customer monthly flows ------------------------------------------------------------------
+# Transaction types as the bank writes them: deposit, withdrawal, transfer, bill payment, card spend.
+TXN_TYPES = ("setor", "tarik", "transfer", "pembayaran", "belanja_kartu")
+
+
+def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful amounts per customer and month, one column per transaction type.
+
+    A pivot over the fixed list of types written as conditional sums, so the
+    count and every type come out of a single map-side-combined aggregate.
+    """
+    t = (_txns(spark, data_dir).select("customer_id", "txn_at", "txn_type", "amount", "status")
+         .where(F.col("status") == TXN_SUCCESS)
+         .withColumn("month", month_start("txn_at")))
+    per_type = [F.coalesce(F.sum(F.when(F.col("txn_type") == k, F.col("amount"))), F.lit(0))
+                .cast("decimal(30,2)").alias(k) for k in TXN_TYPES]
+    return (t.groupBy("customer_id", "month")
+            .agg(F.count(F.lit(1)).alias("txn_count"), *per_type)
+            .orderBy("customer_id", "month"))
+
+
+CUSTOMER_MONTHLY_FLOWS_SQL = """
+SELECT customer_id, CAST(date_trunc('month', txn_at) AS DATE) AS month, count(*) AS txn_count,
+""" + ",\n".join(
+    f"       coalesce(sum(amount) FILTER (WHERE txn_type = '{k}'), 0) AS {k}" for k in TXN_TYPES
+) + """
+FROM bank_txns WHERE status = 'BERHASIL' GROUP BY 1, 2 ORDER BY 1, 2"""

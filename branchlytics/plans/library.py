@@ -513,3 +513,38 @@ SELECT branch_id, count(*) AS total_copies,
        count(*) FILTER (WHERE status IN ('rusak', 'hilang', 'perawatan')) AS unusable_copies,
        {sql_pct("count(*) FILTER (WHERE status IN ('rusak', 'hilang', 'perawatan'))", "count(*)")} AS unusable_pct
 FROM copies GROUP BY branch_id ORDER BY branch_id"""
+
+
+# Overdue loans ---------------------------------------------------------------------------
+LOAN_OUT = "dipinjam"
+
+
+def overdue_loans(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                  days: int = LOAN_DAYS) -> DataFrame:
+    """Loans still out at ``as_of`` whose due time (loan time + ``days``) has passed.
+
+    A loan is out when its status is exactly dipinjam and it has no return
+    time.  days_overdue counts calendar days from the due date to the as-of
+    date.  The branch is the copy's, NULL when the copy is unknown.
+    """
+    cutoff = ts_literal(as_of)
+    due = F.col("loan_at") + F.make_dt_interval(F.lit(days))
+    loans = (load(spark, data_dir, "loans")
+             .select("loan_id", "member_id", "copy_id", "loan_at", "returned_at", "status")
+             .where((F.col("status") == LOAN_OUT) & F.col("returned_at").isNull()
+                    & (due < cutoff)))
+    copies = load(spark, data_dir, "copies").select("copy_id", "branch_id")
+    return (loans.join(copies, "copy_id", "left")
+            .select("loan_id", "member_id", "branch_id", due.alias("due_at"),
+                    F.datediff(F.to_date(cutoff), F.to_date(due)).alias("days_overdue"))
+            .orderBy("loan_id"))
+
+
+OVERDUE_LOANS_SQL = f"""
+SELECT l.loan_id, l.member_id, c.branch_id, l.loan_at + INTERVAL 14 DAY AS due_at,
+       CAST(date_diff('day', CAST(l.loan_at + INTERVAL 14 DAY AS DATE), DATE '{AS_OF[:10]}') AS INTEGER)
+         AS days_overdue
+FROM loans l LEFT JOIN copies c ON c.copy_id = l.copy_id
+WHERE l.status = 'dipinjam' AND l.returned_at IS NULL
+  AND l.loan_at + INTERVAL 14 DAY < TIMESTAMP '{AS_OF}'
+ORDER BY l.loan_id"""

@@ -481,3 +481,52 @@ def approx_zone_fare_quantiles(spark: SparkSession, data_dir: str,
                     F.col("_q")[0].cast("decimal(18,2)").alias("fare_p50"),
                     F.col("_q")[1].cast("decimal(18,2)").alias("fare_p90"))
             .orderBy("pickup_zone_id", "month"))
+
+
+# Promo validity and route demand -----------------------------------------------------------------
+def promo_used_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trips whose promo was applied on a day outside the promo's validity window.
+
+    Both ends of ``valid_from .. valid_to`` are inclusive and compared with the
+    calendar date of the order.  Trips whose promo is unknown are left to the
+    quality report.
+    """
+    t = trips_now(spark, data_dir, ["trip_id", "promo_id", "ordered_at", "status"])
+    promos = load(spark, data_dir, "promos").select("promo_id", "promo_code", "valid_from",
+                                                    "valid_to")
+    day = F.to_date("ordered_at")
+    return (t.where(F.col("promo_id").isNotNull()).join(promos, "promo_id")
+            .where((day < F.col("valid_from")) | (day > F.col("valid_to")))
+            .select("trip_id", "promo_id", "promo_code", "ordered_at", "valid_from",
+                    "valid_to", "status")
+            .orderBy("trip_id"))
+
+
+PROMO_USED_OUTSIDE_VALIDITY_SQL = CURRENT_TRIPS_CTE + """
+SELECT t.trip_id, t.promo_id, p.promo_code, t.ordered_at, p.valid_from, p.valid_to, t.status
+FROM current_trips t JOIN promos p ON p.promo_id = t.promo_id
+WHERE CAST(t.ordered_at AS DATE) < p.valid_from OR CAST(t.ordered_at AS DATE) > p.valid_to
+ORDER BY t.trip_id"""
+
+
+def zone_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly origin-destination demand: trips, completed trips and completed revenue."""
+    t = (trips_now(spark, data_dir, ["pickup_zone_id", "dropoff_zone_id", "ordered_at",
+                                     "status", "fare_final"])
+         .withColumn("month", month_start("ordered_at")))
+    done = F.col("status") == COMPLETED
+    return (t.groupBy("month", "pickup_zone_id", "dropoff_zone_id")
+            .agg(F.count(F.lit(1)).alias("total_order"),
+                 F.count_if(done).alias("completed_orders"),
+                 F.coalesce(F.sum(F.when(done, F.col("fare_final"))), F.lit(0))
+                 .cast("decimal(28,2)").alias("gross_revenue"))
+            .withColumn("completion_rate_pct", pct("completed_orders", "total_order"))
+            .orderBy("month", "pickup_zone_id", "dropoff_zone_id"))
+
+
+ZONE_ROUTE_DEMAND_SQL = CURRENT_TRIPS_CTE + f"""
+SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, pickup_zone_id, dropoff_zone_id,
+       count(*) AS total_order, count(*) FILTER (WHERE status = 'selesai') AS completed_orders,
+       coalesce(sum(fare_final) FILTER (WHERE status = 'selesai'), 0) AS gross_revenue,
+       {sql_pct("count(*) FILTER (WHERE status = 'selesai')", "count(*)")} AS completion_rate_pct
+FROM current_trips GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""

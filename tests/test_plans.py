@@ -2,13 +2,15 @@
 
 import pytest
 
+import test_added
 import test_bank
 import test_library
 import test_quality
 import test_ride_analytics
 import test_rides
 
-CASES = [fn for mod in (test_rides, test_library, test_bank, test_ride_analytics, test_quality)
+CASES = [fn for mod in (test_rides, test_library, test_bank, test_ride_analytics, test_quality,
+                                 test_added)
          for fn, _, _ in mod.CASES]
 # The cancellation-reason job is the one place Python runs, as an Arrow-batched UDF.
 ARROW_ALLOWED = {"cancel_reason_dimension"}
