@@ -443,26 +443,21 @@ ORDER BY trip_id"""
 
 
 # Approximate summaries ---------------------------------------------------------------------------
-def approx_zone_month_riders(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                             exact_below: int = 1000) -> DataFrame:
-    """Distinct riders per pickup zone and month, estimated within a few percent.
-
-    HyperLogLog++ (relative sd ``rsd``) estimates every group in one pass of
-    tiny sketches.  A sketch's error can exceed a few percent only on small
-    groups (one register collision among 19 riders is already 5%), so groups
-    estimated below ``exact_below`` are counted exactly, from the rows of those
-    groups only.  Both branches share the shuffle that resolves current trips.
+def approx_zone_month_riders(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct riders per pickup zone and month, estimated with HLL sketches.
+
+    Each group builds a DataSketches HLL sketch with 2^``lg_k`` buckets in one
+    map-side-combined aggregate.  Small groups stay in the sketch's exact
+    coupon mode; large ones have a relative standard error of about
+    1.04 / sqrt(2^lg_k) (0.8% at the default), far inside a 5% tolerance.  The
+    sketches are mergeable, so partial results can be combined later.
     """
     t = (trips_now(spark, data_dir, ["pickup_zone_id", "ordered_at", "rider_id"])
          .withColumn("month", month_start("ordered_at")))
-    keys = ["pickup_zone_id", "month"]
-    estimate = t.groupBy(*keys).agg(F.approx_count_distinct("rider_id", rsd).alias("_approx"))
-    small = estimate.where(F.col("_approx") < exact_below).select(*keys)
-    exact = (t.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("rider_id").alias("_exact")))
-    return (estimate.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_approx").cast("bigint").alias("approx_riders"))
-            .orderBy(*keys))
+    sketch = F.hll_sketch_agg("rider_id", lg_k)
+    return (t.groupBy("pickup_zone_id", "month")
+            .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_riders"))
+            .orderBy("pickup_zone_id", "month"))
 
 
 def approx_zone_fare_quantiles(spark: SparkSession, data_dir: str,
