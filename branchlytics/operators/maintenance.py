@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlytics.operators.sequence import dense_sequence
+
 
 def update_from_aggregate(target: DataFrame, source: DataFrame, keys: Sequence[str],
                           value_col: str, agg: Column) -> DataFrame:
@@ -45,3 +47,28 @@ def insert_if_absent(target: DataFrame, new_rows: DataFrame, keys: Sequence[str]
     else:
         fresh = fresh.dropDuplicates(keys)
     return target.unionByName(fresh.select(*target.columns))
+
+
+def assign_ids(new_rows: DataFrame, order: Sequence[Column | str], id_col: str,
+               start: int) -> DataFrame:
+    """Give new rows ids ``start, start + 1, ...`` in ``order`` (gap-free, repeatable)."""
+    return dense_sequence(new_rows, order, id_col, start=start)
+
+
+def get_or_create_keys(dimension: DataFrame, wanted: DataFrame, natural_keys: Sequence[str],
+                       id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Look up the id of each wanted natural key, creating ids for missing keys.
+
+    Returns ``(new dimension, wanted rows with id_col)``.  New keys get ids that
+    continue after the largest existing id, in natural-key order; keys already
+    present keep theirs, so a rerun creates nothing.
+    """
+    keys = list(natural_keys)
+    missing = wanted.select(*keys).distinct().join(dimension.select(*keys), keys, "left_anti")
+    top = dimension.agg(F.max(id_col).alias("_top")).first()["_top"]
+    created = assign_ids(missing, keys, id_col, (top or 0) + 1)
+    extra = [c for c in dimension.columns if c not in keys and c != id_col]
+    for c in extra:
+        created = created.withColumn(c, F.lit(None).cast(dimension.schema[c].dataType))
+    new_dimension = dimension.unionByName(created.select(*dimension.columns))
+    return new_dimension, wanted.join(new_dimension.select(*keys, id_col), keys, "left")

@@ -91,3 +91,22 @@ def text_length_summary(df: DataFrame, col: str, limit: int) -> DataFrame:
     n = F.char_length(F.col(col))
     return df.agg(F.count_if(n > limit).alias("too_long_rows"),
                   F.max(n).cast("int").alias("max_length"))
+
+
+def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per required column with the number of NULLs, from a single pass."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                           F.col(c).alias("null_rows")) for c in cols]))
+    return counts.select(stacked.alias("_s")).select("_s.column_name", "_s.null_rows")
+
+
+def decimal_overflow_rows(col: str, precision: int, scale: int) -> Column:
+    """Aggregate column: values that do not fit decimal(precision, scale) exactly.
+
+    A value fails when it is too large for the precision or would lose digits
+    at the scale; NULL passes.
+    """
+    value = F.col(col)
+    narrowed = value.try_cast(f"decimal({precision},{scale})")
+    return F.count_if(value.isNotNull() & ~F.coalesce(narrowed == value, F.lit(False)))

@@ -56,3 +56,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append rows to an existing Parquet table (``INSERT INTO ... SELECT``)."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
