@@ -35,9 +35,19 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # 1 -------------------------------------------------------------------------
-def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 current trips with the smallest trip_id, all columns."""
-    return trips_now(spark, data_dir).orderBy("trip_id").limit(10)
+def first_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` current trips with the smallest trip_id, all columns.
+
+    Every trip id has exactly one current version, so the smallest current ids
+    are the smallest ids in the feed.  Those at most ``k`` ids are found from
+    the id column alone (a map-side distinct and a top-k), and only their
+    versions are resolved, instead of shuffling the whole feed.
+    """
+    trips = load(spark, data_dir, "trips")
+    first_ids = (trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
+                 .orderBy("trip_id").limit(k))
+    versions = trips.join(F.broadcast(first_ids), "trip_id", "left_semi")
+    return current_trips(versions).orderBy("trip_id").limit(k)
 
 
 FIRST_ORDERS_SQL = CURRENT_TRIPS_CTE + """
