@@ -118,3 +118,19 @@ def shift_months(text: str, months: int) -> str:
                      31, 30, 31, 30, 31, 31, 30, 31, 30, 31][m - 1]
     shifted = f"{y:04d}-{m:02d}-{min(d, days_in_month):02d}"
     return f"{shifted} {time_part}" if time_part else shifted
+
+
+def clamp(c: ColumnOrName, lo, hi) -> Column:
+    """Keep a value within ``[lo, hi]``; NULL bounds are ignored, a NULL value stays NULL."""
+    value = col(c)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lo)), F.lit(hi)))
+
+
+def document_number(prefix: str, ts: ColumnOrName, seq: ColumnOrName, width: int = 6) -> Column:
+    """``<prefix><yyyyMMdd of ts>-<seq zero-padded to width>``, e.g. ORD-20260301-000042.
+
+    NULL when the date or the number is NULL; a number longer than ``width``
+    is cut to its leading digits, as a fixed-width field is.
+    """
+    return F.concat(F.lit(prefix), F.date_format(col(ts), "yyyyMMdd"), F.lit("-"),
+                    F.lpad(col(seq).cast("string"), width, "0"))

@@ -71,3 +71,20 @@ def with_trailing_mean(df: DataFrame, entity_col: str, period_col: str, value_co
          .rowsBetween(1 - periods, Window.currentRow))
     total, n = F.sum(value_col).over(w), F.count(value_col).over(w)
     return df.withColumn(mean_col, round_ratio(total, n, 2, 18))
+
+
+def flag_spikes(df: DataFrame, entity_col: str, month_col: str, value_col: str,
+                factor: float = 1.5, months: int = 3, mean_col: str = "prev_mean") -> DataFrame:
+    """Rows whose value exceeds ``factor`` times the mean of the previous calendar months.
+
+    The window is a range frame over a month index, so missing months count as
+    missing rather than shifting the frame; the mean is defined only when all
+    ``months`` previous months have a value.  Each entity is one partition.
+    """
+    idx = F.year(month_col) * 12 + F.month(month_col)
+    w = Window.partitionBy(entity_col).orderBy("_idx").rangeBetween(-months, -1)
+    return (df.withColumn("_idx", idx)
+            .withColumn(mean_col, F.when(F.count(value_col).over(w) == months,
+                                         F.avg(value_col).over(w)))
+            .where(F.col(value_col) > F.lit(factor) * F.col(mean_col))
+            .drop("_idx"))

@@ -18,6 +18,7 @@ from branchlytics.operators.current import current_trips
 from branchlytics.operators.maintenance import insert_if_absent, update_from_aggregate
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.sequence import dense_sequence, page
+from branchlytics.operators.trends import flag_spikes
 from branchlytics.plans.library import _retention_sql
 from branchlytics.plans.rides import CURRENT_TRIPS_CTE, trips_now
 from branchlytics.session import fresh_dir
@@ -182,14 +183,8 @@ def zone_cancellation_spikes(spark: SparkSession, data_dir: str, factor: float =
     index, defined only when each of them has a rate.
     """
     rates = _zone_month_cancel_rates(spark, data_dir)
-    idx = F.year("month") * 12 + F.month("month")
-    w = (Window.partitionBy("pickup_zone_id").orderBy("_idx")
-         .rangeBetween(-months, -1))
-    return (rates.withColumn("_idx", idx)
-            .withColumn("_n", F.count("cancel_rate").over(w))
-            .withColumn("prev3_mean", F.when(F.col("_n") == months,
-                                             F.avg("cancel_rate").over(w)))
-            .where(F.col("cancel_rate") > F.lit(factor) * F.col("prev3_mean"))
+    return (flag_spikes(rates, "pickup_zone_id", "month", "cancel_rate", factor, months,
+                        "prev3_mean")
             .select("pickup_zone_id", "month", "cancel_rate", "prev3_mean")
             .orderBy("pickup_zone_id", "month"))
 
