@@ -134,3 +134,25 @@ def document_number(prefix: str, ts: ColumnOrName, seq: ColumnOrName, width: int
     """
     return F.concat(F.lit(prefix), F.date_format(col(ts), "yyyyMMdd"), F.lit("-"),
                     F.lpad(col(seq).cast("string"), width, "0"))
+
+
+def ntz_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, whatever the session zone.
+
+    Casting timestamp_ntz to a zoned timestamp (or ``timestamp_diff``) goes
+    through the session time zone, where a daylight-saving gap maps two wall
+    times to one instant.  Field extraction does not, so the count is built
+    from the date and the time-of-day fields.
+    """
+    c = col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long")
+    seconds = (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + whole * F.lit(1_000_000) + seconds
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """A timestamp_ntz truncated to the hour, without passing through a time zone."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))

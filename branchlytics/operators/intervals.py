@@ -24,11 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlytics.functions.expressions import ntz_micros
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 def _micros(ts):
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+    return ntz_micros(ts)
 
 
 def distinct_items_in_window(events: DataFrame, queries: DataFrame, key_col: str,

@@ -1,0 +1,142 @@
+"""Hourly trip demand per pickup zone, maintained incrementally from the trip feed.
+
+A trip counts once, in the (pickup zone, order hour) cell of its latest
+version.  When a newer version of a trip arrives and moves it to another cell,
+the old cell loses the trip and the new one gains it.  The stream therefore
+keeps, per trip, the cell and version time it is counted under, and emits
+cell deltas:
+
+* ``applyInPandasWithState`` keyed by trip_id compares each micro-batch's
+  newest version with the stored one and emits ``-1`` for the old cell and
+  ``+1`` for the new one; older or equal versions change nothing, so late and
+  repeated versions are harmless;
+* the state is one small row per trip (version time, zone, hour).  By default
+  it is kept, which is exact whatever the spacing of a trip's versions; with
+  ``state_ttl_days`` a trip's state expires once the event-time watermark
+  (latest version time seen minus the TTL) passes its last version, which
+  bounds the state when versions of one trip are known to lie closer than
+  the TTL and arrive no later than it;
+* each micro-batch sums its deltas per cell and writes them to
+  ``deltas/batch_id=<n>``; a replayed batch rewrites the same folder with the
+  same state, so a restart neither loses nor doubles a count.
+
+Demand is the sum of the deltas per cell, keeping cells above zero.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from branchlytics.functions.expressions import hour_start, ntz_micros
+from branchlytics.sources.tables import SCHEMAS
+
+DELTAS = "deltas"
+
+_DELTA_SCHEMA = T.StructType([
+    T.StructField("pickup_zone_id", T.IntegerType()),
+    T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("delta", T.LongType()),
+])
+_STATE_SCHEMA = T.StructType([
+    T.StructField("version_us", T.LongType()),
+    T.StructField("pickup_zone_id", T.IntegerType()),
+    T.StructField("hour_start", T.TimestampNTZType()),
+])
+
+
+def _make_cell_mover(ttl_us: int | None):
+    def move_trip(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        newest = None
+        for pdf in batches:
+            if len(pdf):
+                row = pdf.loc[pdf["version_us"].idxmax()]
+                if newest is None or row["version_us"] > newest["version_us"]:
+                    newest = row
+        if newest is None:
+            return
+        stored = state.get if state.exists else None
+        if stored is not None and stored[0] >= newest["version_us"]:
+            return
+        zone = None if pd.isna(newest["pickup_zone_id"]) else int(newest["pickup_zone_id"])
+        hour = newest["hour_start"]
+        out = []
+        if stored is not None:
+            out.append((stored[1], stored[2], -1))
+        out.append((zone, hour, 1))
+        state.update((int(newest["version_us"]), zone, hour))
+        if ttl_us is not None:
+            # the timeout is in milliseconds of the (UTC) event-time watermark
+            state.setTimeoutTimestamp((int(newest["version_us"]) + ttl_us) // 1000)
+        yield pd.DataFrame(out, columns=["pickup_zone_id", "hour_start", "delta"])
+    return move_trip
+
+
+def _write_deltas(table_dir: str):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("pickup_zone_id", "hour_start").agg(F.sum("delta").alias("delta"))
+         .where(F.col("delta") != 0)
+         .write.mode("overwrite").parquet(f"{table_dir}/{DELTAS}/batch_id={batch_id}"))
+    return write_batch
+
+
+def start_demand_stream(spark: SparkSession, source_dir: str, table_dir: str,
+                        checkpoint_dir: str, state_ttl_days: int | None = None,
+                        max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start the incremental demand stream over Parquet feed files in ``source_dir``.
+
+    With ``state_ttl_days`` the stream also sets an event-time watermark of that
+    many days on the version time; versions older than the watermark are then
+    dropped by Spark, so the TTL must exceed the longest arrival delay.
+    """
+    reader = spark.readStream.schema(SCHEMAS["trips"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    versions = (reader.parquet(source_dir)
+                .select("trip_id", "pickup_zone_id", hour_start("ordered_at").alias("hour_start"),
+                        # versions are compared on zone-free microseconds; the zoned
+                        # copy only feeds the watermark, which needs that type
+                        ntz_micros("updated_at").alias("version_us"),
+                        F.col("updated_at").cast("timestamp").alias("event_time")))
+    if state_ttl_days is not None:
+        versions = versions.withWatermark("event_time", f"{state_ttl_days} days")
+        timeout, ttl_us = GroupStateTimeout.EventTimeTimeout, state_ttl_days * 86_400_000_000
+    else:
+        timeout, ttl_us = GroupStateTimeout.NoTimeout, None
+    moves = versions.groupBy("trip_id").applyInPandasWithState(
+        _make_cell_mover(ttl_us), _DELTA_SCHEMA, _STATE_SCHEMA, "append", timeout)
+    writer = (moves.writeStream.foreachBatch(_write_deltas(table_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
+def demand_from_deltas(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour: the summed deltas of every batch, cells above 0."""
+    deltas = spark.read.schema(_DELTA_SCHEMA).parquet(f"{table_dir}/{DELTAS}")
+    return (deltas.groupBy("pickup_zone_id", "hour_start")
+            .agg(F.sum("delta").alias("trips")).where(F.col("trips") > 0))
+
+
+def run_demand_stream(spark: SparkSession, source_dir: str, table_dir: str,
+                      checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                      state_ttl_days: int | None = None) -> DataFrame:
+    """Process every file now in ``source_dir`` (resuming from the checkpoint); return demand."""
+    query = start_demand_stream(spark, source_dir, table_dir, checkpoint_dir, state_ttl_days,
+                                max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return demand_from_deltas(spark, table_dir).orderBy("pickup_zone_id", "hour_start")

@@ -47,3 +47,20 @@ def test_shift_months_clamps_day():
     assert shift_months("2026-03-31 00:00:00", -1) == "2026-02-28 00:00:00"
     assert shift_months("2024-03-31", -1) == "2024-02-29"
     assert shift_months("2026-10-01 00:00:00", -12) == "2025-10-01 00:00:00"
+
+
+def test_ntz_helpers_ignore_the_session_zone(spark):
+    from branchlytics.functions.expressions import hour_start, ntz_micros
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this date does not exist in New York; as a wall time it still does
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00.123456' AS t, "
+                       "timestamp_ntz'2026-03-08 03:30:00' AS u")
+        r = df.select(ntz_micros("t").alias("a"), ntz_micros("u").alias("b"),
+                      hour_start("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.b - r.a == 3_600_000_000 - 123_456
+    assert r.a == (20520 * 86_400 + 2 * 3600 + 30 * 60) * 1_000_000 + 123_456
+    assert str(r.h) == "2026-03-08 02:00:00"
