@@ -111,8 +111,8 @@ def library_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     for name in LIBRARY_TABLES:
         write_table(load(spark, data_dir, name), f"{out}/{name}")
     loaded = {n: read_table(spark, f"{out}/{n}", SCHEMAS[n]) for n in LIBRARY_TABLES}
-    write_table(reference_findings(loaded), f"{out}/_checks_references")
-    write_table(key_findings(loaded), f"{out}/_checks_keys")
+    write_table(reference_findings(loaded), f"{out}/findings_references")
+    write_table(key_findings(loaded), f"{out}/findings_keys")
     return row_counts(loaded)
 
 

@@ -89,7 +89,7 @@ def top_books(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
               months: int = 12, k: int = 5) -> DataFrame:
     """Books in the top ``k`` dense ranks by loans since ``as_of`` minus ``months``.
 
-    There is no upper bound on loan time, as in the original report.
+    The window has a lower bound only: loans dated after ``as_of`` still count.
     """
     since = ts_literal(shift_months(as_of, -months))
     copies = per_copy(spark, data_dir, [], [F.count(F.lit(1)).alias("_n")],
@@ -174,8 +174,9 @@ WHERE r.total_fine_revenue = (SELECT max(total_fine_revenue) FROM rev) ORDER BY
 def top_book_small_branches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Book(s) with the highest sum of loan ids on copies outside the top ``k`` branches.
 
-    The measure sums loan ids, not loans, as the original report does; a book
-    held by a top branch still competes through its other copies.
+    The measure is the sum of loan ids, not a count of loans, and it is kept
+    that way on purpose so figures stay comparable with earlier runs of this
+    report; a book held by a top branch still competes through its other copies.
     """
     id_sum = F.sum(F.col("loan_id").cast("decimal(38,0)")).alias("_id_sum")
     sums = (load(spark, data_dir, "loans").groupBy("copy_id").agg(id_sum))
