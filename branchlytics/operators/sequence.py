@@ -53,13 +53,19 @@ def dense_sequence(df: DataFrame, order: Sequence[ColumnOrName], seq_col: str =
 
 
 def page(df: DataFrame, order: Sequence[ColumnOrName], first: int, last: int,
-         position_col: str = "position") -> DataFrame:
+         position_col: str = "position", top_k_limit: int = 100_000) -> DataFrame:
     """Rows at 1-based positions ``first..last`` of ``order``, with their position.
 
-    Sort plus offset and limit keeps at most ``last`` rows per partition and
-    merges them, which is far cheaper than numbering every row.
+    For shallow pages, sort plus offset and limit keeps at most ``last`` rows
+    per partition and merges them in one task, far cheaper than numbering
+    every row.  Beyond ``top_k_limit`` that merge would grow with the page
+    depth, so deep pages number all rows with :func:`dense_sequence` (spread
+    over range partitions) and keep the wanted positions.
     """
     cols = _cols(order)
+    if last > top_k_limit:
+        numbered = dense_sequence(df, order, position_col)
+        return numbered.where(F.col(position_col).between(first, last))
     size = last - first + 1
     rows = df.orderBy(*cols).offset(first - 1).limit(size)
     w = Window.orderBy(*cols)

@@ -123,3 +123,14 @@ def test_cancel_reason_links_written(spark, sf_small, tmp_path):
     assert links.count() > 0
     texts = [r.reason_text for r in dim.collect()]
     assert texts == sorted(texts) and all(t == t.strip().lower() for t in texts)
+
+
+def test_deep_pages_use_the_distributed_sequence(spark, sf_small):
+    from branchlytics.operators.sequence import page
+    from branchlytics.plans.rides import trips_now
+    t = trips_now(spark, sf_small, ["trip_id", "ordered_at"])
+    shallow = page(t, ["ordered_at", "trip_id"], 1001, 1100)
+    deep = page(t, ["ordered_at", "trip_id"], 1001, 1100, top_k_limit=10)
+    cols = ["position", "trip_id", "ordered_at"]
+    assert sorted(map(tuple, shallow.select(cols).collect())) == \
+        sorted(map(tuple, deep.select(cols).collect()))
