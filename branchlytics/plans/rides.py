@@ -212,9 +212,11 @@ FROM current_trips"""
 def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean, minimum and maximum final fare over every current trip."""
     t = trips_now(spark, data_dir, ["fare_final"])
+    # The mean divides the exact decimal sum once, so it does not depend on the
+    # order in which partial double sums happen to merge.
     return t.agg(
         F.sum("fare_final").cast("decimal(28,2)").alias("total_revenue"),
-        F.avg(F.col("fare_final").cast("double")).alias("avg_fare_final"),
+        (F.sum("fare_final").cast("double") / F.count("fare_final")).alias("avg_fare_final"),
         F.min("fare_final").alias("min_fare_final"),
         F.max("fare_final").alias("max_fare_final"))
 
