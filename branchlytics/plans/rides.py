@@ -216,7 +216,8 @@ def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # order in which partial double sums happen to merge.
     return t.agg(
         F.sum("fare_final").cast("decimal(28,2)").alias("total_revenue"),
-        (F.sum("fare_final").cast("double") / F.count("fare_final")).alias("avg_fare_final"),
+        F.try_divide(F.sum("fare_final").cast("double"), F.count("fare_final"))
+        .alias("avg_fare_final"),
         F.min("fare_final").alias("min_fare_final"),
         F.max("fare_final").alias("max_fare_final"))
 

@@ -109,3 +109,14 @@ def test_ride_report_matches_sql(spark, sf_small, fn, sql, schema):
 @pytest.mark.parametrize("fn,sql,schema", CASES, ids=[c[0].__name__ for c in CASES])
 def test_ride_report_on_odd_rows(spark, odd_dir, fn, sql, schema):
     assert_same(fn(spark, odd_dir), sql, odd_dir)
+
+
+def test_summaries_on_an_empty_feed(spark, tmp_path):
+    from branchlytics.sources.tables import SCHEMAS
+    folder = str(tmp_path)
+    spark.createDataFrame([], SCHEMAS["trips"]).write.parquet(f"{folder}/trips.parquet")
+    assert tuple(R.fare_summary(spark, folder).first()) == (None, None, None, None)
+    assert tuple(R.order_count(spark, folder).first()) == (0,)
+    assert tuple(R.gross_revenue(spark, folder).first())[0] == 0
+    assert tuple(R.average_fare(spark, folder).first()) == (None,)
+    assert tuple(R.completion_rate(spark, folder).first()) == (0, 0, None)
