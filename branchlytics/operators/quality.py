@@ -55,18 +55,22 @@ def counts_per_rule(spark: SparkSession, violations: DataFrame, rule_names: Sequ
             .orderBy("_order").drop("_order"))
 
 
-def exists_flag(df: DataFrame, lookup: DataFrame, df_col: str, lookup_col: str,
-                flag: str) -> DataFrame:
-    """Add boolean ``flag``: is ``df_col`` present in ``lookup_col``? NULL keys give NULL.
-
-    The lookup side is reduced to distinct keys, so the left join never adds
-    rows even when the lookup repeats a key.
+def missing_flag(df: DataFrame, lookup: DataFrame, df_col: str, lookup_col: str,
+                 flag: str) -> DataFrame:
+    """Add boolean ``flag``: is ``df_col`` absent from ``lookup_col``?  NULL keys give NULL.
+
+    Only the distinct referenced ids meet the lookup (an anti join), which
+    yields the unknown ids, usually a handful; the rows are then flagged
+    against that small set, which adaptive execution broadcasts once it sees
+    its real size.  No full-width shuffle of ``df`` per lookup.
     """
-    keys = lookup.select(F.col(lookup_col).alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
-    keys = keys.withColumn(flag, F.lit(True))
-    out = df.join(keys, F.col(df_col) == F.col("_lk"), "left").drop("_lk")
-    return out.withColumn(flag, F.when(F.col(df_col).isNotNull(),
-                                       F.coalesce(F.col(flag), F.lit(False))))
+    ids = df.select(F.col(df_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    known = lookup.select(F.col(lookup_col).alias("_k")).where(F.col("_k").isNotNull())
+    unknown = ids.join(known, "_k", "left_anti").withColumn("_unknown", F.lit(True))
+    out = df.join(unknown, F.col(df_col) == F.col("_k"), "left").drop("_k")
+    return (out.withColumn(flag, F.when(F.col(df_col).isNotNull(),
+                                        F.coalesce(F.col("_unknown"), F.lit(False))))
+            .drop("_unknown"))
 
 
 def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame,
@@ -78,6 +82,21 @@ def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame,
             .join(parents, child_col, "left_anti"))
 
 
+def orphan_count(child: DataFrame, child_col: str, parent: DataFrame,
+                 parent_col: str) -> DataFrame:
+    """One row, ``orphan_rows``: child rows whose non-null reference has no parent.
+
+    Child rows are first counted per referenced id (combined map-side), so the
+    anti join meets distinct ids rather than every child row.
+    """
+    per_id = (child.select(child_col).where(F.col(child_col).isNotNull())
+              .groupBy(child_col).agg(F.count(F.lit(1)).alias("_rows")))
+    parents = parent.select(F.col(parent_col).alias(child_col)).where(
+        F.col(child_col).isNotNull()).distinct()
+    return (per_id.join(parents, child_col, "left_anti")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")))
+
+
 def repeated_key_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Key values held by more than one row; rows with a NULL key part never collide."""
     keyed = df.select(*cols)

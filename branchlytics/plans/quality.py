@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from branchlytics.functions.expressions import LOAN_RETURNED, LOAN_STATUSES, TRIP_STATUSES
 from branchlytics.operators.current import TRIP_COLUMNS
 from branchlytics.operators.quality import (
-    counts_per_rule, exists_flag, not_in, orphan_rows, repeated_key_values, tag_violations,
+    counts_per_rule, missing_flag, not_in, orphan_count, repeated_key_values, tag_violations,
     text_length_summary)
 from branchlytics.session import fresh_dir
 from branchlytics.sources.sinks import read_table, write_table
@@ -40,26 +40,25 @@ TRIP_QUALITY_RULES = (
 def trip_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored trip row that breaks a rule, once per broken rule, tagged ``rule``.
 
-    Reference rules use existence flags from left joins against distinct keys;
-    a repeated row is any copy after the first of an exact repeat.
+    Reference rules flag rows against the small set of unknown ids found from
+    distinct keys; a repeated row is any copy after the first of an exact repeat.
     """
     t = load(spark, data_dir, "trips")
-    t = exists_flag(t, load(spark, data_dir, "riders"), "rider_id", "rider_id", "_rider_ok")
-    t = exists_flag(t, load(spark, data_dir, "drivers"), "driver_id", "driver_id", "_driver_ok")
-    t = exists_flag(t, load(spark, data_dir, "promos"), "promo_id", "promo_id", "_promo_ok")
-    # The zone table has a fixed size (60 rows) whatever the data volume.
-    zones = F.broadcast(load(spark, data_dir, "zones"))
-    t = exists_flag(t, zones, "pickup_zone_id", "zone_id", "_pick_ok")
-    t = exists_flag(t, zones, "dropoff_zone_id", "zone_id", "_drop_ok")
+    t = missing_flag(t, load(spark, data_dir, "riders"), "rider_id", "rider_id", "_no_rider")
+    t = missing_flag(t, load(spark, data_dir, "drivers"), "driver_id", "driver_id", "_no_driver")
+    t = missing_flag(t, load(spark, data_dir, "promos"), "promo_id", "promo_id", "_no_promo")
+    zones = load(spark, data_dir, "zones")
+    t = missing_flag(t, zones, "pickup_zone_id", "zone_id", "_no_pick")
+    t = missing_flag(t, zones, "dropoff_zone_id", "zone_id", "_no_drop")
     copy_no = F.row_number().over(Window.partitionBy(*TRIP_COLUMNS).orderBy(F.lit(1)))
     t = t.withColumn("_copy_no", copy_no)
     rules = dict(trip_version_rules())
     rules.update({
         "missing_distance": F.col("distance_km").isNull(),
-        "unknown_rider": ~F.col("_rider_ok"),
-        "unknown_driver": ~F.col("_driver_ok"),
-        "unknown_promo": ~F.col("_promo_ok"),
-        "unknown_zone": ~(F.col("_pick_ok") & F.col("_drop_ok")),
+        "unknown_rider": F.col("_no_rider"),
+        "unknown_driver": F.col("_no_driver"),
+        "unknown_promo": F.col("_no_promo"),
+        "unknown_zone": F.col("_no_pick") | F.col("_no_drop"),
         "repeated_row": F.col("_copy_no") > 1,
     })
     return tag_violations(t, rules).select(*TRIP_COLUMNS, "rule")
@@ -107,9 +106,8 @@ def reference_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan rows per library relation ``child.column``; a NULL reference passes."""
     parts = []
     for child, col, parent, pcol in LIBRARY_RELATIONS:
-        orphans = orphan_rows(tables[child].select(col), col, tables[parent], pcol)
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
-                     .select(F.lit(f"{child}.{col}").alias("relation"), "orphan_rows"))
+        orphans = orphan_count(tables[child], col, tables[parent], pcol)
+        parts.append(orphans.select(F.lit(f"{child}.{col}").alias("relation"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
