@@ -72,3 +72,22 @@ def test_window_merges_long_runs_across_buckets(spark):
                                     "qid long, cust long, ts timestamp_ntz")
     out = distinct_items_in_window(events, queries, "cust", "dev", "ts", "ts", 24, "n")
     assert {r.qid: r.n for r in out.collect()} == {1: 2, 2: 1, 3: 2}
+
+
+def test_window_counts_match_brute_force_on_random_activity(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2026, 1, 1)
+    # times on a 30-minute grid so many gaps land exactly on the 24-hour edge
+    events = [(rng.randrange(3), rng.choice(["a", "b", "c", "d", None]),
+               base + dt.timedelta(minutes=30 * rng.randrange(300))) for _ in range(400)]
+    queries = [(i, rng.randrange(3), base + dt.timedelta(minutes=30 * rng.randrange(320)))
+               for i in range(300)]
+    ev_df = spark.createDataFrame(events, "cust long, dev string, ts timestamp_ntz")
+    q_df = spark.createDataFrame(queries, "qid long, cust long, ts timestamp_ntz")
+    got = {r.qid: r.n for r in
+           distinct_items_in_window(ev_df, q_df, "cust", "dev", "ts", "ts", 24, "n").collect()}
+    day = dt.timedelta(hours=24)
+    want = {qid: len({d for c, d, t in events if c == cust and d is not None and q - day <= t < q})
+            for qid, cust, q in queries}
+    assert got == want
