@@ -1,7 +1,6 @@
 import pytest
 
 from branchlytics.plans import rides as R
-from branchlytics.plans.rides import CURRENT_TRIPS_CTE as CURRENT
 from compare import assert_same
 
 TRIP16 = ("trip_id bigint, rider_id bigint, driver_id bigint, promo_id bigint, "
