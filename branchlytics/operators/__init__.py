@@ -1,0 +1 @@
+"""Reusable DataFrame -> DataFrame building blocks the jobs are made of."""

@@ -1,0 +1 @@
+"""Structured Streaming ingestion of the trip change feed."""
