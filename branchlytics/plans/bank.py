@@ -6,11 +6,11 @@ that states the same result by brute force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchlytics.functions.expressions import (
-    TXN_SUCCESS, month_start, shift_months, sql_round_ratio, ts_literal)
+    TXN_SUCCESS, month_start, pct, shift_months, sql_pct, sql_round_ratio, ts_literal)
 from branchlytics.operators.intervals import distinct_items_in_window
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.trends import (
@@ -255,3 +255,30 @@ SELECT customer_id, CAST(date_trunc('month', txn_at) AS DATE) AS month, count(*)
     f"       coalesce(sum(amount) FILTER (WHERE txn_type = '{k}'), 0) AS {k}" for k in TXN_TYPES
 ) + """
 FROM bank_txns WHERE status = 'BERHASIL' GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+# Channel mix ------------------------------------------------------------------------------
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful transactions per branch and channel, with the channel's share of the branch.
+
+    One aggregate per (branch, channel); the branch totals come from a window
+    over those few rows, not from a second pass over the transactions.
+    """
+    t = (_txns(spark, data_dir).select("branch_id", "channel", "amount", "status")
+         .where(F.col("status") == TXN_SUCCESS))
+    per_channel = (t.groupBy("branch_id", "channel")
+                   .agg(F.count(F.lit(1)).alias("txn_count"),
+                        F.sum("amount").cast("decimal(30,2)").alias("total_amount")))
+    branch_total = F.sum("txn_count").over(Window.partitionBy("branch_id"))
+    return (per_channel.withColumn("_branch_txns", branch_total)
+            .withColumn("share_pct", pct("txn_count", "_branch_txns"))
+            .drop("_branch_txns").orderBy("branch_id", "channel"))
+
+
+CHANNEL_MIX_SQL = f"""WITH c AS (
+  SELECT branch_id, channel, count(*) AS txn_count, sum(amount) AS total_amount
+  FROM bank_txns WHERE status = 'BERHASIL' GROUP BY 1, 2
+)
+SELECT branch_id, channel, txn_count, total_amount,
+       {sql_pct("txn_count", "sum(txn_count) OVER (PARTITION BY branch_id)")} AS share_pct
+FROM c ORDER BY branch_id, channel"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchlytics.functions.expressions import (
-    CANCELLED, COMPLETED, UNDER_WAY, month_start, pct, sql_pct)
+    CANCELLED, COMPLETED, UNDER_WAY, month_start, pct, round_ratio, sql_pct, sql_round_ratio)
 from branchlytics.functions.text import canonical
 from branchlytics.operators.cohorts import cohort_retention
 from branchlytics.operators.current import current_trips
@@ -520,3 +520,61 @@ SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, pickup_zone_id, d
        coalesce(sum(fare_final) FILTER (WHERE status = 'selesai'), 0) AS gross_revenue,
        {sql_pct("count(*) FILTER (WHERE status = 'selesai')", "count(*)")} AS completion_rate_pct
 FROM current_trips GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+
+# Rider tiers and zone supply ---------------------------------------------------------------
+def rider_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips and fare revenue per rider tier and month.
+
+    Trips are summed per rider and month before the riders join, so the join
+    sees one row per rider-month: a corporate account with a tenth of all
+    trips contributes a handful of rows, not millions.  Trips of riders
+    missing from riders fall under a NULL tier.
+    """
+    t = (trips_now(spark, data_dir, ["rider_id", "ordered_at", "status", "fare_final"])
+         .where(F.col("status") == COMPLETED)
+         .withColumn("month", month_start("ordered_at")))
+    per_rider = (t.groupBy("rider_id", "month")
+                 .agg(F.count(F.lit(1)).alias("_trips"), F.sum("fare_final").alias("_fare")))
+    riders = load(spark, data_dir, "riders").select("rider_id", "tier")
+    return (per_rider.join(riders, "rider_id", "left")
+            .groupBy("tier", "month")
+            .agg(F.countDistinct("rider_id").alias("riders"),
+                 F.sum("_trips").cast("bigint").alias("completed_trips"),
+                 F.sum("_fare").cast("decimal(28,2)").alias("fare_revenue"))
+            .orderBy(F.col("tier").asc_nulls_last(), "month"))
+
+
+RIDER_TIER_REVENUE_SQL = CURRENT_TRIPS_CTE + """
+SELECT r.tier, CAST(date_trunc('month', t.ordered_at) AS DATE) AS month,
+       count(DISTINCT t.rider_id) AS riders, count(*) AS completed_trips,
+       sum(t.fare_final) AS fare_revenue
+FROM current_trips t LEFT JOIN riders r ON r.rider_id = t.rider_id
+WHERE t.status = 'selesai' GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
+
+
+def zone_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and month: trips, active drivers and trips per active driver.
+
+    Active drivers are distinct drivers with a completed trip picked up in the
+    zone that month; trips counts every current trip ordered there.
+    """
+    t = (trips_now(spark, data_dir, ["pickup_zone_id", "ordered_at", "status", "driver_id"])
+         .withColumn("month", month_start("ordered_at")))
+    done = (F.col("status") == COMPLETED) & F.col("driver_id").isNotNull()
+    agg = (t.groupBy("pickup_zone_id", "month")
+           .agg(F.count(F.lit(1)).alias("total_order"),
+                F.count_distinct(F.when(done, F.col("driver_id"))).alias("active_drivers")))
+    return (agg.withColumn("trips_per_driver", round_ratio("total_order", "active_drivers", 2, 18))
+            .orderBy("pickup_zone_id", "month"))
+
+
+ZONE_SUPPLY_DEMAND_SQL = CURRENT_TRIPS_CTE + f""",
+z AS (
+  SELECT pickup_zone_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month,
+         count(*) AS total_order,
+         count(DISTINCT driver_id) FILTER (WHERE status = 'selesai') AS active_drivers
+  FROM current_trips GROUP BY 1, 2
+)
+SELECT *, {sql_round_ratio("total_order", "active_drivers")} AS trips_per_driver
+FROM z ORDER BY 1, 2"""

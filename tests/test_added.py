@@ -13,6 +13,15 @@ CASES = [
      "completed_orders bigint, gross_revenue decimal(28,2), completion_rate_pct decimal(5,2)"),
     (library.overdue_loans, library.OVERDUE_LOANS_SQL,
      "loan_id bigint, member_id bigint, branch_id int, due_at timestamp_ntz, days_overdue int"),
+    (bank.channel_mix, bank.CHANNEL_MIX_SQL,
+     "branch_id int, channel string, txn_count bigint, total_amount decimal(30,2), "
+     "share_pct decimal(5,2)"),
+    (ride_analytics.rider_tier_revenue, ride_analytics.RIDER_TIER_REVENUE_SQL,
+     "tier string, month date, riders bigint, completed_trips bigint, "
+     "fare_revenue decimal(28,2)"),
+    (ride_analytics.zone_supply_demand, ride_analytics.ZONE_SUPPLY_DEMAND_SQL,
+     "pickup_zone_id int, month date, total_order bigint, active_drivers bigint, "
+     "trips_per_driver decimal(18,2)"),
     (bank.customer_monthly_flows, bank.CUSTOMER_MONTHLY_FLOWS_SQL,
      "customer_id bigint, month date, txn_count bigint, setor decimal(30,2), "
      "tarik decimal(30,2), transfer decimal(30,2), pembayaran decimal(30,2), "
