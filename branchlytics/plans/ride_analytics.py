@@ -322,16 +322,20 @@ def cancel_reasons(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Reasons are cleaned (Unicode NFC, trimmed, inner white space collapsed,
     lower case) so case and padding never make two rows; ids run from 1 in
-    code-point order of the text.
+    code-point order of the text.  Reason texts repeat across trips, so the
+    Python cleaning runs once per distinct raw text (found with a map-side
+    distinct) and the result is joined back to the trips.
     """
     cancelled = (current_trips(trips, ["trip_id", "status", "cancel_reason"])
-                 .where(F.col("status") == CANCELLED)
-                 .select("trip_id", canonical("cancel_reason").alias("reason_text"))
-                 .where(F.col("reason_text").isNotNull()))
-    texts = cancelled.select("reason_text").distinct()
+                 .where((F.col("status") == CANCELLED) & F.col("cancel_reason").isNotNull())
+                 .select("trip_id", "cancel_reason"))
+    cleaned = (cancelled.select("cancel_reason").distinct()
+               .withColumn("reason_text", canonical("cancel_reason"))
+               .where(F.col("reason_text").isNotNull()))
+    texts = cleaned.select("reason_text").distinct()
     dimension = dense_sequence(texts, ["reason_text"], "reason_id").select("reason_id",
                                                                            "reason_text")
-    return dimension, cancelled
+    return dimension, cancelled.join(cleaned, "cancel_reason").select("trip_id", "reason_text")
 
 
 def cancel_reason_dimension(spark: SparkSession, data_dir: str,
