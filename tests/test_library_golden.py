@@ -12,7 +12,7 @@ def _write(spark, folder, name, rows):
     spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def test_most_active_branch_matches_the_saved_result(spark, tmp_path):
+def test_most_active_branch_on_a_patterned_membership(spark, tmp_path):
     # 720 members over 8 branches; every 13th member is inactive
     members = [(g, f"M{g:05d}", (g - 1) % 8 + 1, f"member {g}", None, dt.date(2025, 1, 1),
                 g % 13 != 0) for g in range(1, 721)]
