@@ -543,7 +543,7 @@ def rider_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     riders = load(spark, data_dir, "riders").select("rider_id", "tier")
     return (per_rider.join(riders, "rider_id", "left")
             .groupBy("tier", "month")
-            .agg(F.countDistinct("rider_id").alias("riders"),
+            .agg(F.count_distinct("rider_id").alias("riders"),
                  F.sum("_trips").cast("bigint").alias("completed_trips"),
                  F.sum("_fare").cast("decimal(28,2)").alias("fare_revenue"))
             .orderBy(F.col("tier").asc_nulls_last(), "month"))
