@@ -359,7 +359,7 @@ def member_cohort_retention(spark: SparkSession, data_dir: str, horizon: int = 3
                              "loan_at", horizon).orderBy("cohort_month"))
 
 
-def _retention_sql(actor_table: str, actor: str, joined: str, events: str, ts: str,
+def retention_sql(actor_table: str, actor: str, joined: str, events: str, ts: str,
                    prefix: str = "") -> str:
     pcts = ",\n       ".join(
         f"{sql_pct(f'coalesce(r.r{k}, 0)', 's.cohort_size')} AS retention_m{k}_pct"
@@ -380,7 +380,7 @@ SELECT s.cohort_month, s.cohort_size, coalesce(r.r1, 0) AS retained_m1,
 FROM s LEFT JOIN r USING (cohort_month) ORDER BY 1"""
 
 
-MEMBER_COHORT_RETENTION_SQL = "WITH " + _retention_sql(
+MEMBER_COHORT_RETENTION_SQL = "WITH " + retention_sql(
     "members", "member_id", "signup_date", "loans", "loan_at")
 
 

@@ -19,7 +19,7 @@ from branchlytics.operators.maintenance import insert_if_absent, update_from_agg
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.sequence import dense_sequence, page
 from branchlytics.operators.trends import flag_spikes
-from branchlytics.plans.library import _retention_sql
+from branchlytics.plans.library import retention_sql
 from branchlytics.plans.rides import CURRENT_TRIPS_CTE, trips_now
 from branchlytics.session import fresh_dir
 from branchlytics.sources.sinks import read_table, write_table
@@ -114,7 +114,7 @@ def rider_cohort_retention(spark: SparkSession, data_dir: str, horizon: int = 3)
                              "ordered_at", horizon).orderBy("cohort_month"))
 
 
-RIDER_COHORT_RETENTION_SQL = CURRENT_TRIPS_CTE + ",\n" + _retention_sql(
+RIDER_COHORT_RETENTION_SQL = CURRENT_TRIPS_CTE + ",\n" + retention_sql(
     "riders", "rider_id", "signup_date", "current_trips", "ordered_at")
 
 
