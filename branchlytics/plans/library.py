@@ -360,7 +360,8 @@ def member_cohort_retention(spark: SparkSession, data_dir: str, horizon: int = 3
 
 
 def retention_sql(actor_table: str, actor: str, joined: str, events: str, ts: str,
-                   prefix: str = "") -> str:
+                  prefix: str = "") -> str:
+    """DuckDB CTEs and select stating cohort retention in months 1 to 3."""
     pcts = ",\n       ".join(
         f"{sql_pct(f'coalesce(r.r{k}, 0)', 's.cohort_size')} AS retention_m{k}_pct"
         for k in (1, 2, 3))
