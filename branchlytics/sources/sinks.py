@@ -13,19 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]) -> DataFrame:
+    """Lay rows out for a partitioned write without putting a whole partition in one task.
+
+    Range partitioning on the partition columns followed by the sort columns
+    keeps each output partition together yet splits a large one (a month of
+    trips) into many balanced, contiguous slices; Spark samples the keys, so
+    a busy month gets more tasks.  Each slice is then sorted, which gives
+    Parquet tight min/max statistics for skipping.  Without sort columns the
+    rows are written where they are, one file set per task.
+    """
+    if not sort_within:
+        return df
+    keys = [*partition_by, *sort_within]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; with ``partition_by`` one folder per value.
 
-    For a partitioned write the rows are first clustered by the partition
-    columns, so each task writes few files, and sorted inside each partition
-    by ``sort_within`` so Parquet min/max statistics can skip row groups.
+    See :func:`_clustered` for how rows are laid out before a partitioned write.
     """
-    out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
+    out = _clustered(df, partition_by, sort_within) if partition_by else df
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,11 +45,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        sort_within: Sequence[str] = ()) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are."""
-    out = df.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (_clustered(df, partition_by, sort_within).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
