@@ -57,3 +57,28 @@ def test_decimal_overflow_rows(spark):
     df = spark.createDataFrame([(Decimal("123.45"),), (Decimal("12345.6"),), (Decimal("1.005"),),
                                 (None,)], "x decimal(10,3)")
     assert df.agg(decimal_overflow_rows("x", 5, 2).alias("n")).first().n == 2
+
+
+def test_partitioned_write_spreads_one_month_over_tasks(spark, tmp_path):
+    import datetime as dt
+    import os
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = [(i, dt.date(2026, 3, 1)) for i in range(20000)] + [(-1, dt.date(2026, 4, 1))]
+        df = spark.createDataFrame(rows, "id long, month date")
+        path = str(tmp_path / "t")
+        write_table(df, path, ["month"], ["id"])
+    finally:
+        spark.conf.set(key, before)
+    march = os.path.join(path, "month=2026-03-01")
+    files = [f for f in os.listdir(march) if f.endswith(".parquet")]
+    assert len(files) > 1
+    back = read_table(spark, path)
+    assert back.count() == 20001
+    # every file holds one contiguous, sorted range of ids
+    ranges = sorted((r[0], r[1]) for r in
+                    spark.read.parquet(march).groupBy(F.input_file_name())
+                    .agg(F.min("id"), F.max("id")).select("min(id)", "max(id)").collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
