@@ -7,8 +7,8 @@ in its group drops out; those that share all digits are the repeated ones.
 * The first digit is the least fingerprint of the short grams in the window.
   Neighbouring windows mostly share it, so a whole block of them is one row.
 * Blocks with equal bytes hold the same windows and are settled together.
-* Where one first digit has different blocks, one block of each kind is split
-  into its windows, whose two halves are the last digits.
+* Where one digit has different blocks, one block of each kind is split into
+  parts with a longer digit, and those at last into single windows.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from branchlytics.llm.common import Fingerprints, saved, slices, text_key
+from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key
 
 GRAM = 32
+PART = 16
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -70,24 +71,37 @@ def _blocks(width: int, gram: int):
     return run
 
 
-def _windows(width: int):
-    """The last two digits of every window in the listed blocks of a text."""
+def _parts(width: int, gram: int, step: int):
+    """Split listed blocks into parts of at most ``step`` windows, aligned to the block's least gram.
+
+    The next digit is what all windows of such a part share; the content is all their bytes.
+    """
 
     def run(batches):
         prints = Fingerprints()
         for batch in batches:
-            key, text, spots = batch.column(0), batch.column(1).cast(pa.large_binary()), batch.column(2)
+            key, home, text, spots = (batch.column(i) for i in range(4))
             for row in range(batch.num_rows):
-                prints.load(np.frombuffer(text[row].as_py(), np.uint8))
+                prints.load(np.frombuffer(text[row].as_py().encode(), np.uint8))
                 fields = spots[row].values
                 start, count = (fields.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                alone = np.repeat(fields.field(2).to_numpy(zero_copy_only=False), count)
-                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                half = at + width // 2
+                least = [last + int(np.argmin(prints(grams := np.arange(last, last + width - gram + 1), grams + gram)))
+                         for last in (start + count - 1).tolist()]
+                spot = np.repeat(np.arange(len(start)), count)
+                at = np.arange(count.sum()) + (start - np.cumsum(count) + count)[spot]
+                part = (np.array(least)[spot] - at) // step
+                new = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (spot[1:] != spot[:-1])]))
+                count = np.diff(np.append(new, len(at)))
+                at, spot, part = at[new], spot[new], part[new]
+                latest = np.array(least)[spot] - part * step
+                end = at + count - 1 + width
+                taken = pa.array(np.full(len(at), row))
                 yield pa.RecordBatch.from_arrays([
-                    key.take(pa.array(np.full(len(at), row))), pa.array(at),
-                    _signed(prints(at, half)), _signed(prints(half, at + width)), pa.array(alone),
-                ], names=["key", "start", "high", "low", "alone"])
+                    key.take(taken), home.take(taken), pa.array(at), pa.array(count),
+                    _signed(prints(latest, latest - step + 1 + width)),
+                    _signed(mix(prints(at, end) ^ mix(prints(at, (at + end) // 2)))),
+                    fields.field(2).take(pa.array(spot)),
+                ], names=["key", "home", "start", "windows", "digit", "content", "alone"])
 
     return run
 
@@ -134,30 +148,29 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_column: str = "doc_id",
     """
     texts = docs.select(text_key(F.col(text_column)).alias("key"), F.xxhash64(id_column).alias("home"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.col(id_column).alias("id"))
-    blocks = saved(texts.select("key", "home", "text").mapInArrow(
-        _blocks(width, min(GRAM, width)),
-        "key binary, home long, start long, windows long, digit long, content long"), "blocks")
-    kinds = saved(blocks.groupBy("digit", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "home", "start", "windows")).alias("at")), "block-kinds")
-
-    # blocks that differ under one first digit may still share some of their windows
-    split = kinds.groupBy("digit").count().where("count > 1").select("digit")
-    spots = (kinds.join(split, "digit", "left_semi")
-             .groupBy("at.key", "at.home")
-             .agg(F.collect_list(F.struct("at.start", "at.windows", (F.col("copies") == 1).alias("alone"))).alias("spots")))
-    windows = saved(texts.join(spots, ["key", "home"]).select("key", "text", "spots").mapInArrow(
-        _windows(width), "key binary, start long, high long, low long, alone boolean"), "windows")
-    place = F.struct("key", "start")
-    shared = (windows.groupBy("high", "low")
-              .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("alone").alias("alone"))
-              .where("first != last OR NOT alone").select("high", "low"))
-
-    whole = (blocks.select("key", "start", "windows", "digit", "content").distinct()
-             .join(kinds.where("copies > 1").select("digit", "content"), ["digit", "content"], "left_semi")
-             .select("key", "start", "windows"))
-    single = (windows.where("alone").join(shared, ["high", "low"], "left_semi")
-              .select("key", "start", F.lit(1).cast("long").alias("windows")).distinct())
-    runs = whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    gram = min(GRAM, width)
+    place = "key binary, home long, start long, windows long, digit long, content long"
+    blocks = saved(texts.select("key", "home", "text").mapInArrow(_blocks(width, gram), place), "blocks")
+    blocks = blocks.withColumn("alone", F.lit(True))
+    repeated = []
+    for step in (PART, 1, 0):
+        kinds = saved(blocks.groupBy("digit", "content").agg(
+            ((F.count("*") == 1) & F.min("alone")).alias("alone"),
+            F.min(F.struct("key", "home", "start", "windows")).alias("at")), "block-kinds")
+        repeated.append(blocks.where("alone").select("key", "start", "windows", "digit", "content").distinct()
+                        .join(kinds.where("NOT alone").select("digit", "content"), ["digit", "content"], "left_semi")
+                        .select("key", "start", "windows"))
+        if not step:
+            break
+        # blocks that differ under one digit may still share some of their windows
+        split = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
+        spots = (kinds.join(split, "digit", "left_semi").groupBy("at.key", "at.home")
+                 .agg(F.collect_list(F.struct("at.start", "at.windows", "alone")).alias("spots")))
+        source = saved((texts if step == PART else source.drop("spots"))
+                       .join(spots, ["key", "home"]).select("key", "home", "text", "spots"), "split-texts")
+        blocks = saved(source.mapInArrow(_parts(width, gram, step), f"{place}, alone boolean"), "blocks")
+    runs = (repeated[0].unionByName(repeated[1]).unionByName(repeated[2])
+            .groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
     found = texts.join(runs, "key", "left").select("id", "text", "runs.start", "runs.windows")
     kind = docs.schema[id_column].dataType.simpleString()
     return found.mapInArrow(_cut(width, keep_text), f"id {kind}, n_bytes long, n_removed long, n_spans long, "
