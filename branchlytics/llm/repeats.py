@@ -14,6 +14,7 @@ in its group drops out; those that share all digits are the repeated ones.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,23 +155,27 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_column: str = "doc_id",
     blocks = blocks.withColumn("alone", F.lit(True))
     repeated = []
     for step in (PART, 1, 0):
-        kinds = saved(blocks.groupBy("digit", "content").agg(
+        digits = (blocks.groupBy("digit").agg(F.count("*").alias("size"), F.min("content").alias("low"),
+                                              F.max("content").alias("high"))
+                  .where("size > 1").select("digit", (F.col("low") != F.col("high")).alias("mixed")))
+        met = saved(blocks.join(digits, "digit"), "repeated-digits")
+        kinds = saved(met.where("mixed").groupBy("digit", "content").agg(
             ((F.count("*") == 1) & F.min("alone")).alias("alone"),
             F.min(F.struct("key", "home", "start", "windows")).alias("at")), "block-kinds")
-        repeated.append(blocks.where("alone").select("key", "start", "windows", "digit", "content").distinct()
-                        .join(kinds.where("NOT alone").select("digit", "content"), ["digit", "content"], "left_semi")
-                        .select("key", "start", "windows"))
+        shared = kinds.where("NOT alone").select("digit", "content")
+        repeated += [met.where("alone AND NOT mixed").select("key", "start", "windows"),
+                     met.where("alone AND mixed").join(shared, ["digit", "content"], "left_semi")
+                     .select("key", "start", "windows")]
         if not step:
             break
         # blocks that differ under one digit may still share some of their windows
-        split = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
-        spots = (kinds.join(split, "digit", "left_semi").groupBy("at.key", "at.home")
+        spots = (kinds.groupBy("at.key", "at.home")
                  .agg(F.collect_list(F.struct("at.start", "at.windows", "alone")).alias("spots")))
         source = saved((texts if step == PART else source.drop("spots"))
                        .join(spots, ["key", "home"]).select("key", "home", "text", "spots"), "split-texts")
         blocks = saved(source.mapInArrow(_parts(width, gram, step), f"{place}, alone boolean"), "blocks")
-    runs = (repeated[0].unionByName(repeated[1]).unionByName(repeated[2])
-            .groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+    runs = (reduce(DataFrame.unionByName, repeated)
+            .groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
     found = texts.join(runs, "key", "left").select("id", "text", "runs.start", "runs.windows")
     kind = docs.schema[id_column].dataType.simpleString()
     return found.mapInArrow(_cut(width, keep_text), f"id {kind}, n_bytes long, n_removed long, n_spans long, "
