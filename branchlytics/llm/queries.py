@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from branchlytics.llm import near, packing, repeats, shards
+from branchlytics.llm import language, near, packing, quality, repeats, shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (shards.balanced_shards(_table(spark, data_dir, "documents"), 8)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def _remainder(divisor: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a quarter of the documents is held out from learning."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder(4) == 2
+    return (language.identify_language(docs, ~held_out)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out from learning."""
+    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), _remainder(5) == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    return quality.score_quality(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
