@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from branchlytics.llm import language, near, packing, quality, repeats, shards
+from branchlytics.llm import language, leaks, near, packing, quality, repeats, search, shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, labels).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return search.top_inner_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark's test item, with the item."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), leaks.split_items(_table(spark, data_dir, "benchmark")))
