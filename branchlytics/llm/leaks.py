@@ -130,52 +130,79 @@ def possible(index: ItemIndex, passage: np.ndarray, term: np.ndarray, count: int
     return np.unique(key[score + spare[key // max(1, len(index.ids))] >= threshold - 1e-9] // max(1, len(index.ids)))
 
 
-def _search(index: ItemIndex, threshold: float, overlap: float):
-    names = ["id", "item", "score", "question_overlap", "answer_overlap"]
+def _searcher(index: ItemIndex, threshold: float, overlap: float):
+    """Function that lists (row, item, score, question overlap, answer overlap) for a column of texts."""
+    prints = Fingerprints()
+    seen = np.zeros(1 << 18, bool)
+    seen[index.terms >> np.uint64(46)] = True
+    stride = index.longest
+
+    def find(texts: pa.Array) -> list[tuple]:
+        out = []
+        for first, last, data, rows in slices(texts):
+            prints.load(data)
+            start, end, row = word_bounds(data, rows)
+            word = prints(start, end)
+            begin = np.searchsorted(row, np.arange(last - first + 1))
+            # passages of two strides, one stride apart: each item lies whole in one of them
+            many = np.maximum(-(-np.diff(begin) // stride) - 1, 1)
+            offset = np.concatenate([[0], np.cumsum(many)])
+            known = np.flatnonzero(seen[word >> np.uint64(46)])
+            at = np.minimum(np.searchsorted(index.terms, word[known]), len(index.terms) - 1)
+            hit = index.terms[at] == word[known]
+            known, term = known[hit], at[hit]
+            step = (known - begin[row[known]]) // stride
+            own, before = step < many[row[known]], step > 0
+            passage = np.concatenate([(offset[row[known]] + step)[own], (offset[row[known]] + step - 1)[before]])
+            pair = np.unique(passage * len(index.terms) + np.concatenate([term[own], term[before]]))
+            passage, term = pair // len(index.terms), pair % len(index.terms)
+            for p in possible(index, passage, term, int(offset[-1]), threshold).tolist():
+                terms = term[np.searchsorted(passage, p):np.searchsorted(passage, p + 1)].tolist()
+                retrieved = index.retrieve(terms, threshold)
+                if retrieved:
+                    r = int(np.searchsorted(offset, p, "right")) - 1
+                    a = begin[r] + (p - offset[r]) * stride
+                    grams = _grams(word[a:min(a + 2 * stride, begin[r + 1])])
+                for item, score in retrieved:
+                    question, answer = (float(np.isin(g, grams).mean()) if len(g) else 1.0 for g in index.parts[item])
+                    if min(question, answer) >= overlap:
+                        out.append((r + first, index.ids[item], score, question, answer))
+        return out
+
+    return find
+
+
+def _pairs(index: ItemIndex, threshold: float, overlap: float):
+    def run(batches):
+        find = _searcher(index, threshold, overlap)
+        for batch in batches:
+            if out := find(batch.column(1)):
+                row, *rest = zip(*out)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, rest)],
+                                                 names=["id", "item", "score", "question_overlap", "answer_overlap"])
+
+    return run
+
 
+def _clean(index: ItemIndex, threshold: float, overlap: float):
     def run(batches):
-        prints = Fingerprints()
-        seen = np.zeros(1 << 18, bool)
-        seen[index.terms >> np.uint64(46)] = True
-        stride = index.longest
+        find = _searcher(index, threshold, overlap)
         for batch in batches:
-            for first, last, data, rows in slices(batch.column(1)):
-                prints.load(data)
-                start, end, row = word_bounds(data, rows)
-                word = prints(start, end)
-                begin = np.searchsorted(row, np.arange(last - first + 1))
-                # passages of two strides, one stride apart: each holds a whole item somewhere
-                many = np.maximum(-(-np.diff(begin) // stride) - 1, 1)
-                offset = np.concatenate([[0], np.cumsum(many)])
-                known = np.flatnonzero(seen[word >> np.uint64(46)])
-                at = np.minimum(np.searchsorted(index.terms, word[known]), len(index.terms) - 1)
-                hit = index.terms[at] == word[known]
-                known, term = known[hit], at[hit]
-                step = (known - begin[row[known]]) // stride
-                own, before = step < many[row[known]], step > 0
-                passage = np.concatenate([(offset[row[known]] + step)[own], (offset[row[known]] + step - 1)[before]])
-                pair = np.unique(passage * len(index.terms) + np.concatenate([term[own], term[before]]))
-                passage, term = pair // len(index.terms), pair % len(index.terms)
-                out = []
-                for p in possible(index, passage, term, int(offset[-1]), threshold).tolist():
-                    terms = term[np.searchsorted(passage, p):np.searchsorted(passage, p + 1)].tolist()
-                    grams = None
-                    for item, score in index.retrieve(terms, threshold):
-                        if grams is None:
-                            r = int(np.searchsorted(offset, p, "right")) - 1
-                            a = begin[r] + (p - offset[r]) * stride
-                            grams = _grams(word[a:min(a + 2 * stride, begin[r + 1])])
-                        question, answer = (float(np.isin(g, grams).mean()) if len(g) else 1.0 for g in index.parts[item])
-                        if min(question, answer) >= overlap:
-                            out.append((r + first, index.ids[item], score, question, answer))
-                if out:
-                    r, item, *scores = zip(*out)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(r)), pa.array(item), *map(pa.array, scores)], names=names)
+            keep = np.ones(batch.num_rows, bool)
+            keep[[hit[0] for hit in find(batch.column(0))]] = False
+            yield pa.RecordBatch.from_arrays(batch.columns[1:], schema=pa.schema([*batch.schema][1:])).filter(pa.array(keep))
 
     return run
 
 
+def _indexes(items: DataFrame, item_column: str) -> list[ItemIndex]:
+    stored = saved(items.select(item_column, "question", "answer"), "test-items")
+    parts = math.ceil(stored.count() / ITEMS_PER_INDEX)
+    chosen = F.pmod(F.xxhash64(item_column, "question"), F.lit(parts))
+    indexes = (ItemIndex([tuple(r) for r in stored.where(chosen == part).collect()]) for part in range(parts))
+    return [index for index in indexes if index.ids]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
                id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Pairs of a document and a test item that it contains.
@@ -190,19 +217,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     kind = {c: d.schema[c].dataType.simpleString() for d, c in ((docs, id_column), (items, item_column))}
     schema = f"id {kind[id_column]}, item {kind[item_column]}, score double, question_overlap double, answer_overlap double"
     texts = docs.select(F.col(id_column).alias("id"), F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("text"))
-    stored = saved(items.select(item_column, "question", "answer"), "test-items")
-    parts = math.ceil(stored.count() / ITEMS_PER_INDEX)
     found = docs.sparkSession.createDataFrame([], schema)
-    for part in range(parts):
-        rows = stored.where(F.pmod(F.xxhash64(item_column, "question"), F.lit(parts)) == part).collect()
-        index = ItemIndex([tuple(r) for r in rows])
-        if index.ids:
-            hits = texts.mapInArrow(_search(index, threshold, overlap), schema)
-            found = hits if part == 0 else found.unionByName(hits)
+    for number, index in enumerate(_indexes(items, item_column)):
+        hits = texts.mapInArrow(_pairs(index, threshold, overlap), schema)
+        found = found.unionByName(hits) if number else hits
     return (found.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
             .agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap"))))
 
 
+def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
+                text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+    """The rows of ``docs`` that contain no test item, with all their columns; rules as in ``find_leaks``."""
+    for index in _indexes(items, item_column):
+        text = F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("__text")
+        docs = docs.select(text, "*").mapInArrow(_clean(index, threshold, overlap), docs.schema)
+    return docs
+
+
 def split_items(items: DataFrame, text_column: str = "text") -> DataFrame:
     """``items`` with ``question`` and ``answer``, for benchmarks that keep both in one text: half its words each."""
     words = F.split(F.trim(F.coalesce(F.col(text_column), F.lit(""))), r"\s+")

@@ -179,3 +179,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, we
     named = classes.join(least, "label").select(F.col("key").alias("text_key"), "class_id")
     return (docs.select(id_column, text_key(F.col(text_column)).alias("text_key")).join(named, "text_key")
             .select(id_column, "text_key", "class_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
+                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each class of near duplicates, that of the least id, with all its columns."""
+    classes = near_duplicates(docs, words, similarity, id_column=id_column, text_column=text_column)
+    # a hash of the id, as null ids must meet too
+    chosen = (classes.groupBy("class_id").agg(F.min(F.struct(F.col(id_column).alias("id"), "text_key")).alias("best"))
+              .select(F.xxhash64("best.id").alias("__id"), F.col("best.text_key").alias("__key")))
+    marked = docs.withColumns({"__id": F.xxhash64(id_column), "__key": text_key(F.col(text_column))})
+    return (marked.join(chosen, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).drop("__id", "__key"))

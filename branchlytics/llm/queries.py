@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from branchlytics.llm import language, leaks, near, packing, quality, repeats, search, shards
+from branchlytics.llm import language, leaks, near, packing, pages, personal, quality, repeats, search, shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark's test item, with the item."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), leaks.split_items(_table(spark, data_dir, "benchmark")))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document; counts and digest cover what the patterns find, ``spans`` all."""
+    found = personal.find_personal_data(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = F.filter("spans", lambda s: s["certain"])
+    count = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal.KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    return (pages.main_text(_table(spark, data_dir, "pages"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))

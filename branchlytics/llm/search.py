@@ -84,7 +84,8 @@ def _search(k: int):
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
-                       id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+                       id_column: str = "vec_id", vector_column: str = "embedding",
+                       shard_rows: int = SHARD_ROWS) -> DataFrame:
     """For each query row, the ``k`` other rows with the highest inner product.
 
     Components are turned into ``floor(scale * x)`` and compared as integers.
@@ -100,7 +101,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
         F.transform(value, lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
         F.size(value).alias("dims"), is_query.alias("asks")), "vectors")
     total, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, math.ceil(total / SHARD_ROWS)), max(1, math.ceil(asked / BLOCK_QUERIES))
+    shards, blocks = max(1, math.ceil(total / shard_rows)), max(1, math.ceil(asked / BLOCK_QUERIES))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     queries = rows.where("asks").select("id", "vector", "dims", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(blocks)).alias("block"))
     # each block of queries meets each shard once
@@ -115,7 +116,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     bounds = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     found = first
     if shards > 1:
-        others = queries.join(bounds, "id", "left").withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))).cast("long"))
+        others = queries.join(bounds, "id", "left").withColumn(
+            "shard", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(shards - 1).cast("long"))))
         found = first.unionByName(search(spread.where("shard > 0"), others))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
