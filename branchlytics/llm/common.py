@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from branchlytics.session import fresh_dir
 
-CHUNK_BYTES = 2 << 20  # texts are worked on in slices of about this size
+CHUNK_BYTES = 1 << 20  # texts are worked on in slices of about this size
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -127,7 +127,7 @@ def _predict(pieces: list[bytes], chance: np.ndarray, languages: list[str]):
         model = PieceModel(pieces, chance)
         for batch in batches:
             likely = np.zeros((batch.num_rows, len(languages)))
-            for first, last, data, rows in slices(batch.column(1), 8 << 20):
+            for first, last, data, rows in slices(batch.column(1), 4 << 20):
                 start, length, row, word = model.words(data, rows)
                 score = np.log(np.maximum(model.forward(start, length), 1e-300))
                 for k in range(len(languages)):

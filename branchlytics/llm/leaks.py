@@ -19,6 +19,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from branchlytics.llm.common import Fingerprints, mix, saved, slices, word_bounds
 
@@ -172,13 +173,13 @@ def _searcher(index: ItemIndex, threshold: float, overlap: float):
     return find
 
 
-def _pairs(index: ItemIndex, threshold: float, overlap: float):
+def _pairs(index: ItemIndex, threshold: float, overlap: float, item_type: pa.DataType):
     def run(batches):
         find = _searcher(index, threshold, overlap)
         for batch in batches:
             if out := find(batch.column(1)):
-                row, *rest = zip(*out)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, rest)],
+                row, item, *rest = zip(*out)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(item, item_type), *map(pa.array, rest)],
                                                  names=["id", "item", "score", "question_overlap", "answer_overlap"])
 
     return run
@@ -217,9 +218,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     kind = {c: d.schema[c].dataType.simpleString() for d, c in ((docs, id_column), (items, item_column))}
     schema = f"id {kind[id_column]}, item {kind[item_column]}, score double, question_overlap double, answer_overlap double"
     texts = docs.select(F.col(id_column).alias("id"), F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("text"))
+    item_type = to_arrow_type(items.schema[item_column].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for number, index in enumerate(_indexes(items, item_column)):
-        hits = texts.mapInArrow(_pairs(index, threshold, overlap), schema)
+        hits = texts.mapInArrow(_pairs(index, threshold, overlap, item_type), schema)
         found = found.unionByName(hits) if number else hits
     return (found.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
             .agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap"))))

@@ -103,12 +103,19 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
 
 
 def _nodes(batches):
+    """For each node of each page, a fingerprint of all that the page has there."""
     for batch in batches:
-        rows = [(row, path, int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True))
-                for row, page in enumerate(batch.column(1).to_pylist())
-                for path, text, apart, _ in blocks(page) if not apart]
+        rows = []
+        for row, page in enumerate(batch.column(1).to_pylist()):
+            texts: dict[str, list[str]] = {}
+            for path, text, apart, _ in blocks(page):
+                if not apart:
+                    texts.setdefault(path, []).append(text)
+            rows += [(row, path, int.from_bytes(blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True))
+                     for path, t in texts.items()]
         row, path, content = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), batch.column(2).take(pa.array(row, pa.int64())),
+        taken = pa.array(row, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(2).take(taken),
                                           pa.array(path, pa.string()), pa.array(content, pa.int64())],
                                          names=["host", "page", "path", "content"])
 

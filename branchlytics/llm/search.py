@@ -103,7 +103,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     total, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, math.ceil(total / shard_rows)), max(1, math.ceil(asked / BLOCK_QUERIES))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    queries = rows.where("asks").select("id", "vector", "dims", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(blocks)).alias("block"))
+    queries = saved(rows.where("asks").select(
+        "id", "vector", "dims", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(blocks)).cast("int").alias("block")), "queries")
     # each block of queries meets each shard once
     spread = rows.select("id", "vector", "dims", "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
