@@ -130,10 +130,11 @@ def document_number(prefix: str, ts: ColumnOrName, seq: ColumnOrName, width: int
     """``<prefix><yyyyMMdd of ts>-<seq zero-padded to width>``, e.g. ORD-20260301-000042.
 
     NULL when the date or the number is NULL; a number longer than ``width``
-    is cut to its leading digits, as a fixed-width field is.
+    keeps all its digits, so numbers never repeat.
     """
+    digits = col(seq).cast("string")
     return F.concat(F.lit(prefix), F.date_format(col(ts), "yyyyMMdd"), F.lit("-"),
-                    F.lpad(col(seq).cast("string"), width, "0"))
+                    F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits))
 
 
 def ntz_micros(ts: ColumnOrName) -> Column:

@@ -56,18 +56,21 @@ def counts_per_rule(spark: SparkSession, violations: DataFrame, rule_names: Sequ
 
 
 def missing_flag(df: DataFrame, lookup: DataFrame, df_col: str, lookup_col: str,
-                 flag: str) -> DataFrame:
+                 flag: str, row_key: str) -> DataFrame:
     """Add boolean ``flag``: is ``df_col`` absent from ``lookup_col``?  NULL keys give NULL.
 
     Only the distinct referenced ids meet the lookup (an anti join), which
-    yields the unknown ids, usually a handful; the rows are then flagged
-    against that small set, which adaptive execution broadcasts once it sees
-    its real size.  No full-width shuffle of ``df`` per lookup.
+    yields the unknown ids.  These meet just two columns of ``df``, its
+    ``row_key`` and the reference, without nulls.  Whole rows are then joined on
+    both columns, so neither a null nor a busy id gathers them in one task.
     """
     ids = df.select(F.col(df_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     known = lookup.select(F.col(lookup_col).alias("_k")).where(F.col("_k").isNotNull())
-    unknown = ids.join(known, "_k", "left_anti").withColumn("_unknown", F.lit(True))
-    out = df.join(unknown, F.col(df_col) == F.col("_k"), "left").drop("_k")
+    unknown = ids.join(known, "_k", "left_anti")
+    rows = df.select(F.col(row_key).alias("_row"), F.col(df_col).alias("_k")).where(F.col("_k").isNotNull())
+    unknown = rows.join(unknown, "_k", "left_semi").distinct().withColumn("_unknown", F.lit(True))
+    out = (df.join(unknown, (F.col(row_key) == F.col("_row")) & (F.col(df_col) == F.col("_k")), "left")
+           .drop("_k", "_row"))
     return (out.withColumn(flag, F.when(F.col(df_col).isNotNull(),
                                         F.coalesce(F.col("_unknown"), F.lit(False))))
             .drop("_unknown"))

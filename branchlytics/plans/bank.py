@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchlytics.functions.expressions import (
     TXN_SUCCESS, month_start, pct, shift_months, sql_pct, sql_round_ratio, ts_literal)
@@ -15,6 +16,11 @@ from branchlytics.operators.intervals import distinct_items_in_window
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.trends import (
     fill_spine, month_bounds, month_spine, with_growth_scaled)
+from branchlytics.operators.maintenance import get_or_create_keys
+from branchlytics.operators.transforms import instalment_parts
+from branchlytics.operators.transforms import instalment_schedule as schedule_instalments
+from branchlytics.session import fresh_dir
+from branchlytics.sources.sinks import read_table, replace_partition, write_table
 from branchlytics.sources.tables import load
 
 AS_OF = "2026-10-01 00:00:00"
@@ -32,9 +38,10 @@ def amount_anomalies_with_branch(txns: DataFrame, as_of: str = AS_OF, months: in
 
     Statistics cover successful transactions from ``as_of`` minus ``months``
     (inclusive) to ``as_of`` (exclusive), for customers with at least
-    ``min_txns`` of them.  The statistics are a map-side-combined aggregate per
-    customer joined back to the transactions; adaptive execution splits the
-    join for a customer that holds a large share of the rows.
+    ``min_txns`` of them.  They are combined map-side and written before the
+    join.  Joined straight from the aggregate they would fix the partitioning of
+    the join; as a stored table they let adaptive execution split a customer
+    that holds a large share of the rows.
     """
     lo, hi = ts_literal(shift_months(as_of, -months)), ts_literal(as_of)
     window = (txns.select("txn_id", "customer_id", "branch_id", "amount", "txn_at", "status")
@@ -45,6 +52,9 @@ def amount_anomalies_with_branch(txns: DataFrame, as_of: str = AS_OF, months: in
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(amount).alias("mean_amount"),
                   F.stddev_samp(amount).alias("sd_amount"))
              .where(F.col("_n") >= min_txns).drop("_n"))
+    folder = fresh_dir(txns.sparkSession, "customer-amounts")
+    write_table(stats, folder)
+    stats = read_table(txns.sparkSession, folder, stats.schema)
     return (window.join(stats, "customer_id")
             .where(amount > F.col("mean_amount") + F.lit(sds) * F.col("sd_amount"))
             .select("txn_id", "customer_id", "branch_id", "amount", "mean_amount", "sd_amount"))
@@ -179,8 +189,7 @@ def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col("counterparty_account_id").alias("account_id"),
                  F.col("amount").cast("decimal(20,2)").alias("amount")))
     return (t.select("txn_id", "txn_at", F.inline(legs))
-            .select("txn_id", "leg", "account_id", "amount", "txn_at")
-            .orderBy("txn_id", "leg"))
+            .select("txn_id", "leg", "account_id", "amount", "txn_at"))
 
 
 TRANSFER_LEGS_SQL = """
@@ -282,3 +291,152 @@ CHANNEL_MIX_SQL = f"""WITH c AS (
 SELECT branch_id, channel, txn_count, total_amount,
        {sql_pct("txn_count", "sum(txn_count) OVER (PARTITION BY branch_id)")} AS share_pct
 FROM c ORDER BY branch_id, channel"""
+
+
+# Bank loans -----------------------------------------------------------------------------
+def instalment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly instalments of each bank loan: principal part, flat interest and due date."""
+    return schedule_instalments(load(spark, data_dir, "bank_loans"))
+
+
+def loan_arrears(spark: SparkSession, data_dir: str, as_of: str = "2026-10-01") -> DataFrame:
+    """Arrears of each running or bad loan at ``as_of``: instalments due, payments, amount and days overdue.
+
+    Successful payments settle the oldest instalments first.
+    """
+    day, before = F.lit(as_of).cast("date"), ts_literal(f"{as_of} 00:00:00")
+    money = "decimal(30,2)"
+    principal, interest = instalment_parts("principal", "tenor_months", "monthly_rate")
+    months = F.when(F.col("tenor_months") >= 1, F.sequence(F.lit(1), F.col("tenor_months")))
+    paid = F.filter("payments", lambda p: (p["status"] == TXN_SUCCESS) & (p["paid_at"] < before))
+    loans = load(spark, data_dir, "bank_loans").where(F.col("status").isin("AKTIF", "MACET")).select(
+        "loan_id", "customer_id", "start_date", (principal + interest).alias("_each"),
+        F.filter(months, lambda k: F.add_months(F.col("start_date"), k) < day).alias("_due"),
+        F.coalesce(F.aggregate(paid, F.lit(0).cast(money),
+                               lambda total, p: (total + F.coalesce(p["amount"], F.lit(0))).cast(money)),
+                   F.lit(0)).cast(money).alias("paid_amount"))
+    unpaid = F.filter("_due", lambda k: F.col("_each") * k > F.col("paid_amount"))
+    loans = loans.withColumns({
+        "due_amount": F.when(F.size("_due") > 0, F.col("_each") * F.size("_due")).otherwise(0).cast(money),
+        "overdue_since": F.add_months("start_date", F.try_element_at(unpaid, F.lit(1)))})
+    return loans.select(
+        "loan_id", "customer_id", "due_amount", "paid_amount",
+        F.greatest(F.col("due_amount") - F.col("paid_amount"), F.lit(0)).cast(money).alias("arrears"),
+        "overdue_since", F.coalesce(F.datediff(day, "overdue_since"), F.lit(0)).alias("days_overdue"))
+
+
+LOAN_ARREARS_SQL = """WITH l AS (
+  SELECT loan_id, customer_id, start_date, tenor_months,
+    round(CAST(principal AS DECIMAL(28,10)) / nullif(tenor_months, 0), 2) + round(principal * monthly_rate, 2) AS each_month,
+    coalesce((SELECT sum(coalesce(x.amount, 0)) FROM (SELECT unnest(payments) AS x)
+              WHERE x.status = 'BERHASIL' AND x.paid_at < TIMESTAMP '2026-10-01'), 0) AS paid
+  FROM bank_loans WHERE status IN ('AKTIF', 'MACET')),
+k AS (SELECT loan_id, unnest(range(1, tenor_months + 1)) AS k FROM l),
+due AS (SELECT loan_id, CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) AS due_on,
+               CAST(round(k * each_month, 2) AS DECIMAL(30,2)) AS total, paid
+        FROM k JOIN l USING (loan_id) WHERE start_date + to_months(CAST(k AS INTEGER)) < DATE '2026-10-01'),
+s AS (SELECT loan_id, max(total) AS due_amount, min(due_on) FILTER (WHERE total > paid) AS since FROM due GROUP BY 1)
+SELECT loan_id, customer_id, coalesce(due_amount, 0) AS due_amount, paid AS paid_amount,
+  greatest(coalesce(due_amount, 0) - paid, 0) AS arrears, since AS overdue_since,
+  coalesce(date_diff('day', since, DATE '2026-10-01'), 0) AS days_overdue
+FROM l LEFT JOIN s USING (loan_id)"""
+
+
+# Devices and statements, month by month ----------------------------------------------------
+def _months(txns: DataFrame) -> list:
+    return sorted(r.month for r in txns.select(month_start("txn_at").alias("month")).distinct().collect())
+
+
+def bank_device_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Update the dimension of customer devices month by month; known devices keep their id.
+
+    Each load reads the stored dimension, adds the month's new devices with the
+    next ids in order of ``device_id``, and stores the next version.  The
+    transactions of the month are written beside it with their ``device_key``.
+    """
+    out = out_dir or fresh_dir(spark, "devices")
+    txns = (load(spark, data_dir, "bank_txns").where("device_id IS NOT NULL")
+            .select("txn_id", "txn_at", "device_id"))
+    schema = T.StructType([T.StructField("device_key", T.LongType()),
+                           T.StructField("device_id", T.StringType()),
+                           T.StructField("first_month", T.DateType())])
+    known = spark.createDataFrame([], schema)
+    for month in _months(txns):
+        loaded = txns.where(month_start("txn_at") == F.lit(month))
+        grown, keyed = get_or_create_keys(known, loaded, ["device_id"], "device_key")
+        folder = f"{out}/devices/{month}"
+        write_table(grown.withColumn("first_month", F.coalesce("first_month", F.lit(month))), folder)
+        replace_partition(keyed, f"{out}/txn_devices", "txn_month", str(month), ["txn_id"])
+        known = read_table(spark, folder, schema)
+    return known
+
+
+BANK_DEVICE_DIMENSION_SQL = """WITH d AS (
+  SELECT device_id, CAST(min(date_trunc('month', txn_at)) AS DATE) AS first_month
+  FROM bank_txns WHERE device_id IS NOT NULL GROUP BY 1)
+SELECT row_number() OVER (ORDER BY first_month, device_id) AS device_key, device_id, first_month FROM d"""
+
+
+STATEMENT = T.StructType([
+    T.StructField("account_id", T.LongType()),
+    *[T.StructField(c, T.DecimalType(30, 2))
+      for c in ("opening_balance", "money_in", "money_out", "closing_balance")],
+    T.StructField("month", T.DateType())])
+
+
+def account_movements(txns: DataFrame) -> DataFrame:
+    """Money in and out per account and month; a transfer also reaches its counterparty."""
+    amount, none = F.col("amount"), F.lit(0).cast("decimal(20,2)")
+    spent = F.col("txn_type").isin("tarik", "transfer", "pembayaran", "belanja_kartu")
+    own = F.when((F.col("txn_type") == "setor") | spent, F.col("account_id"))
+    other = F.when(F.col("txn_type") == "transfer", F.col("counterparty_account_id"))
+    moves = F.array(
+        F.struct(own.alias("account_id"), F.when(spent, none).otherwise(amount).alias("money_in"),
+                 F.when(spent, amount).otherwise(none).alias("money_out")),
+        F.struct(other.alias("account_id"), amount.alias("money_in"), none.alias("money_out")))
+    return (txns.where(F.col("status") == TXN_SUCCESS)
+            .select(month_start("txn_at").alias("month"), F.inline(moves)).where("account_id IS NOT NULL")
+            .groupBy("account_id", "month")
+            .agg(*[F.sum(c).cast("decimal(30,2)").alias(c) for c in ("money_in", "money_out")]))
+
+
+def account_monthly_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append each month's account statements to the stored ones: opening balance, money in and out, closing balance.
+
+    A month is one partition that a rerun replaces, so appending it again doubles
+    nothing.  The balances that a month leaves are stored with it for the next one.
+    """
+    out = out_dir or fresh_dir(spark, "statements")
+    txns = load(spark, data_dir, "bank_txns")
+    movements = account_movements(txns)
+    schema = T.StructType(sorted(movements.schema, key=lambda field: field.name == "month"))
+    write_table(movements, f"{out}/movements", ["month"])
+    movements = read_table(spark, f"{out}/movements", schema)
+    balances = spark.createDataFrame([], "account_id long, balance decimal(30,2)")
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(30,2)")
+    for month in _months(txns):
+        rows = (movements.where(F.col("month") == F.lit(month)).join(balances, "account_id", "full")
+                .select("account_id", money("balance").alias("opening_balance"), "money_in", "money_out",
+                        (money("balance") + money("money_in") - money("money_out"))
+                        .cast("decimal(30,2)").alias("closing_balance")))
+        stored = read_table(spark, replace_partition(rows, f"{out}/balances", "month", str(month), ["account_id"]),
+                            rows.schema)
+        replace_partition(stored.where("money_in IS NOT NULL"), f"{out}/statements", "month", str(month),
+                          ["account_id"])
+        balances = stored.select("account_id", F.col("closing_balance").alias("balance"))
+    return read_table(spark, f"{out}/statements", STATEMENT).select(
+        "account_id", "month", "opening_balance", "money_in", "money_out", "closing_balance")
+
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = """WITH m AS (
+  SELECT account_id, txn_at, CASE WHEN txn_type = 'setor' THEN amount ELSE 0 END AS i,
+         CASE WHEN txn_type = 'setor' THEN 0 ELSE amount END AS o
+  FROM bank_txns WHERE status = 'BERHASIL' AND txn_type IN ('setor', 'tarik', 'transfer', 'pembayaran', 'belanja_kartu')
+  UNION ALL
+  SELECT counterparty_account_id, txn_at, amount, 0 FROM bank_txns
+  WHERE status = 'BERHASIL' AND txn_type = 'transfer' AND counterparty_account_id IS NOT NULL),
+s AS (SELECT account_id, CAST(date_trunc('month', txn_at) AS DATE) AS month, sum(i) AS i, sum(o) AS o
+      FROM m WHERE account_id IS NOT NULL GROUP BY 1, 2)
+SELECT account_id, month, sum(i - o) OVER w - (i - o) AS opening_balance, i AS money_in, o AS money_out,
+       sum(i - o) OVER w AS closing_balance
+FROM s WINDOW w AS (PARTITION BY account_id ORDER BY month)"""

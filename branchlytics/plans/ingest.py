@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchlytics.functions.expressions import TXN_STATUSES, month_start, shift_months, ts_literal
-from branchlytics.operators.current import TRIP_COLUMNS, current_trips
+from branchlytics.operators.current import current_trips
 from branchlytics.operators.maintenance import delete_matching
 from branchlytics.operators.quality import not_in, split_by_rules
 from branchlytics.plans.quality import key_findings, reference_findings, row_counts, trip_version_rules
 from branchlytics.plans.rides import CURRENT_TRIPS_CTE, monthly_completion
 from branchlytics.session import fresh_dir
 from branchlytics.sources.sinks import (
-    read_csv, read_table, replace_partitions, write_csv, write_table)
+    read_csv, read_table, replace_partition, write_csv, write_table)
 from branchlytics.sources.tables import LIBRARY_TABLES, SCHEMAS, load
 
 PARTITION_COL = "order_month"
@@ -54,7 +54,7 @@ def trip_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_table(invalid, f"{out}/trips_quarantine")
     current = merge_trip_versions(valid).withColumn(PARTITION_COL, month_start("ordered_at"))
     write_table(current, f"{out}/trips_current", [PARTITION_COL], ["ordered_at", "trip_id"])
-    return read_table(spark, f"{out}/trips_current").select(*TRIP_COLUMNS).orderBy("trip_id")
+    return read_table(spark, f"{out}/trips_current", SCHEMAS["trips"])
 
 
 TRIP_FEED_INGEST_SQL = """WITH valid AS (
@@ -74,9 +74,8 @@ def trip_month_rewrite(spark: SparkSession, data_dir: str, table_dir: str | None
     """Replace one order month of the current trips table from the feed.
 
     Only trips with a version ordered in the month are resolved (a semi-join
-    on their ids), the month's partition alone is overwritten (dynamic
-    partition overwrite) with rows sorted by order time, and other months stay
-    untouched.  Rerunning leaves the same month content.  Returns the month's
+    on their ids), the month's folder alone is overwritten, also if no trip is
+    left in it, with rows sorted by order time, and other months stay untouched.  Rerunning leaves the same month content.  Returns the month's
     rows as written.
     """
     table = table_dir or fresh_dir(spark, "trips-current")
@@ -86,11 +85,9 @@ def trip_month_rewrite(spark: SparkSession, data_dir: str, table_dir: str | None
     feed = load(spark, data_dir, "trips")
     touched = feed.where(in_month).select("trip_id").distinct()
     current = current_trips(feed.join(touched, "trip_id", "left_semi")).where(in_month)
-    replace_partitions(current.withColumn(PARTITION_COL, month_start("ordered_at")), table,
-                       [PARTITION_COL], ["ordered_at", "trip_id"])
-    first_day = F.lit(f"{month}-01").cast("date")
-    return (read_table(spark, table).where(F.col(PARTITION_COL) == first_day)
-            .select(*TRIP_COLUMNS).orderBy("ordered_at", "trip_id"))
+    folder = replace_partition(current, table, PARTITION_COL, f"{month}-01",
+                               ["ordered_at", "trip_id"])
+    return read_table(spark, folder, SCHEMAS["trips"]).orderBy("ordered_at", "trip_id")
 
 
 TRIP_MONTH_REWRITE_SQL = CURRENT_TRIPS_CTE + """
@@ -146,7 +143,7 @@ def bank_txn_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_table(rejected.drop("_id_rows"), f"{out}/bank_txns_rejected")
     write_table(accepted.select(*cols).withColumn("txn_month", month_start("txn_at")),
                 f"{out}/bank_txns", ["txn_month"], ["txn_at", "txn_id"])
-    return read_table(spark, f"{out}/bank_txns").select(*cols).orderBy("txn_id")
+    return read_table(spark, f"{out}/bank_txns", SCHEMAS["bank_txns"])
 
 
 BANK_TXN_INGEST_SQL = """
@@ -186,7 +183,7 @@ def loan_branch_month_purge(spark: SparkSession, data_dir: str, out_dir: str | N
     write_table(delete_matching(loans, doomed, ["loan_id"]), f"{out}/loans")
     write_table(delete_matching(load(spark, data_dir, "fine_payments"), doomed, ["loan_id"]),
                 f"{out}/fine_payments")
-    return read_table(spark, f"{out}/loans", SCHEMAS["loans"]).orderBy("loan_id")
+    return read_table(spark, f"{out}/loans", SCHEMAS["loans"])
 
 
 LOAN_BRANCH_MONTH_PURGE_SQL = """

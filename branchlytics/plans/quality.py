@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchlytics.functions.expressions import LOAN_RETURNED, LOAN_STATUSES, TRIP_STATUSES
 from branchlytics.operators.current import TRIP_COLUMNS
@@ -18,7 +19,7 @@ from branchlytics.operators.quality import (
     text_length_summary)
 from branchlytics.session import fresh_dir
 from branchlytics.sources.sinks import read_table, write_table
-from branchlytics.sources.tables import ALL_TABLES, LIBRARY_TABLES, load
+from branchlytics.sources.tables import ALL_TABLES, LIBRARY_TABLES, SCHEMAS, load
 
 
 def trip_version_rules() -> dict[str, Column]:
@@ -44,12 +45,12 @@ def trip_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct keys; a repeated row is any copy after the first of an exact repeat.
     """
     t = load(spark, data_dir, "trips")
-    t = missing_flag(t, load(spark, data_dir, "riders"), "rider_id", "rider_id", "_no_rider")
-    t = missing_flag(t, load(spark, data_dir, "drivers"), "driver_id", "driver_id", "_no_driver")
-    t = missing_flag(t, load(spark, data_dir, "promos"), "promo_id", "promo_id", "_no_promo")
+    t = missing_flag(t, load(spark, data_dir, "riders"), "rider_id", "rider_id", "_no_rider", "trip_id")
+    t = missing_flag(t, load(spark, data_dir, "drivers"), "driver_id", "driver_id", "_no_driver", "trip_id")
+    t = missing_flag(t, load(spark, data_dir, "promos"), "promo_id", "promo_id", "_no_promo", "trip_id")
     zones = load(spark, data_dir, "zones")
-    t = missing_flag(t, zones, "pickup_zone_id", "zone_id", "_no_pick")
-    t = missing_flag(t, zones, "dropoff_zone_id", "zone_id", "_no_drop")
+    t = missing_flag(t, zones, "pickup_zone_id", "zone_id", "_no_pick", "trip_id")
+    t = missing_flag(t, zones, "dropoff_zone_id", "zone_id", "_no_drop", "trip_id")
     copy_no = F.row_number().over(Window.partitionBy(*TRIP_COLUMNS).orderBy(F.lit(1)))
     t = t.withColumn("_copy_no", copy_no)
     rules = dict(trip_version_rules())
@@ -68,7 +69,8 @@ def trip_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rows breaking each trip rule (0 when none); violating rows are written under ``out_dir``."""
     out = out_dir or fresh_dir(spark, "trip-quality")
     write_table(trip_violations(spark, data_dir), f"{out}/trip_violations", ["rule"])
-    written = read_table(spark, f"{out}/trip_violations")
+    stored = T.StructType([*SCHEMAS["trips"], T.StructField("rule", T.StringType())])
+    written = read_table(spark, f"{out}/trip_violations", stored)
     return counts_per_rule(spark, written, TRIP_QUALITY_RULES)
 
 
@@ -220,3 +222,75 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ALL_TABLES)
+
+
+# Required columns and bounds -----------------------------------------------------------------
+def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and missing values of every column of every table, each table read once.
+
+    Empty text, empty lists and 0 are values; a list counts as one column.
+    """
+    parts = []
+    for name, schema in SCHEMAS.items():
+        counts = load(spark, data_dir, name).agg(
+            F.count(F.lit(1)).alias("_all"), *[F.count(c).alias(c) for c in schema.names])
+        entries = F.array(*[F.struct(F.lit(f"{name}.{c}").alias("column_name"), F.col("_all").alias("row_count"),
+                                     (F.col("_all") - F.col(c)).alias("null_rows")) for c in schema.names])
+        parts.append(counts.select(F.inline(entries)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+REQUIRED_COLUMN_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_rows FROM {t}"
+    for t, schema in SCHEMAS.items() for c in schema.names)
+
+ABOVE_ZERO = ("fine_payments.amount", "bank_txns.amount", "bank_loans.principal", "bank_loans.payments.amount",
+              "production_orders.bills.quantity", "production_orders.target_qty", "purchase_orders.quantity",
+              "purchase_orders.unit_price")
+NOT_NEGATIVE = ("bank_loans.monthly_rate", "production_orders.good_qty", "production_orders.defect_qty",
+                "production_orders.usage.planned_qty", "production_orders.usage.actual_qty",
+                "purchase_orders.deliveries.received_qty")
+SUBTOTAL_LIMIT = 10 ** 16  # a subtotal has at most 16 digits before the point
+
+
+def decimal_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts, quantities and scores outside their declared bounds, per column; nulls pass.
+
+    A name of three parts is a field of list entries, each counted as a row.
+    """
+    damaged = lambda e: (e["damaged_qty"] < 0) | (e["damaged_qty"] > e["received_qty"])
+    product = F.col("quantity").cast("decimal(19,2)") * F.col("unit_price").cast("decimal(19,2)")
+    rules = {name: (lambda v: v <= 0) for name in ABOVE_ZERO} | {name: (lambda v: v < 0) for name in NOT_NEGATIVE}
+    broken: dict[str, dict[str, Column]] = {}
+    for name, bad in rules.items():
+        table, column, *field = name.split(".")
+        broken.setdefault(table, {})[name] = (
+            F.size(F.filter(column, lambda e: bad(e[field[0]]))) if field else bad(F.col(column)).cast("int"))
+    broken["purchase_orders"] |= {
+        "purchase_orders.deliveries.damaged_qty": F.size(F.filter("deliveries", damaged)),
+        "purchase_orders.subtotal": (F.abs(F.round(product, 2)) >= SUBTOTAL_LIMIT).cast("int")}
+    broken["course_scores"] = {"course_scores.score": (~F.col("score").between(0, 100)).cast("int")}
+    parts = []
+    for table, columns in broken.items():
+        # the size of a null list is null or -1, by the session's settings
+        sums = load(spark, data_dir, table).agg(
+            *[F.coalesce(F.sum(F.greatest(c, F.lit(0))), F.lit(0)).alias(n.replace(".", "_")) for n, c in columns.items()])
+        parts.append(sums.select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("column_name"), F.col(n.replace(".", "_")).alias("violating_rows")) for n in columns]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _bound_sql(name: str, broken: str) -> str:
+    table, column, *field = name.split(".")
+    source = f"(SELECT unnest({column}) AS e FROM {table})" if field else table
+    value = f"e.{field[0]}" if field else column
+    return f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {value} {broken}) AS violating_rows FROM {source}"
+
+
+DECIMAL_BOUNDS_CHECK_SQL = "\nUNION ALL\n".join([
+    *(_bound_sql(n, "<= 0") for n in ABOVE_ZERO), *(_bound_sql(n, "< 0") for n in NOT_NEGATIVE),
+    _bound_sql("purchase_orders.deliveries.damaged_qty", "< 0 OR e.damaged_qty > e.received_qty"),
+    _bound_sql("course_scores.score", "NOT BETWEEN 0 AND 100"),
+    """SELECT 'purchase_orders.subtotal', count(*) FILTER (
+  WHERE abs(round(CAST(quantity AS DECIMAL(19,2)) * CAST(unit_price AS DECIMAL(19,2)), 2)) >= 10000000000000000)
+FROM purchase_orders"""])

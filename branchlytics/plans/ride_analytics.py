@@ -18,6 +18,7 @@ from branchlytics.operators.current import current_trips
 from branchlytics.operators.maintenance import insert_if_absent, update_from_aggregate
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.sequence import dense_sequence, page
+from branchlytics.operators.transforms import first_match
 from branchlytics.operators.trends import flag_spikes
 from branchlytics.plans.library import retention_sql
 from branchlytics.plans.rides import CURRENT_TRIPS_CTE, trips_now
@@ -56,21 +57,28 @@ def zone_month_top_drivers(spark: SparkSession, data_dir: str, p: float = 0.9,
                            min_drivers: int = 5) -> DataFrame:
     """Driver cells above their zone-month's exact ``p`` quantile of driver revenue.
 
-    Cells are (pickup zone, month, driver) revenue sums.  The quantile and the
-    driver count are window aggregates over each zone-month, so the cells are
-    shuffled once and never joined back.
+    Cells are (pickup zone, month, driver) revenue sums.  They are numbered in
+    order of zone, month and revenue over many tasks; the quantile lies between
+    two known positions of its zone-month, so no task holds a whole zone-month.
     """
     t = (_completed_with_driver(spark, data_dir, "pickup_zone_id", "ordered_at", "fare_final")
          .withColumn("month", month_start("ordered_at")))
     cells = (t.groupBy("pickup_zone_id", "month", "driver_id")
              .agg(F.sum("fare_final").cast("decimal(28,2)").alias("revenue")))
-    w = Window.partitionBy("pickup_zone_id", "month")
-    return (cells.withColumn("_drivers", F.count(F.lit(1)).over(w))
-            .withColumn("p90_revenue", F.percentile(F.col("revenue").cast("double"), p).over(w))
-            .where((F.col("_drivers") >= min_drivers)
-                   & (F.col("revenue").cast("double") > F.col("p90_revenue")))
-            .select("pickup_zone_id", "month", "driver_id", "revenue", "p90_revenue")
-            .orderBy("pickup_zone_id", "month", "driver_id"))
+    keys = ["pickup_zone_id", "month"]
+    numbered = dense_sequence(cells, [*keys, "revenue", "driver_id"], "_at")
+    sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_drivers"), F.min("_at").alias("_first"))
+    place = (F.col("_drivers") - 1) * F.lit(p)
+    edges = sizes.where(F.col("_drivers") >= min_drivers).select(
+        *keys, (place - F.floor(place)).alias("_share"),
+        F.explode(F.array_distinct(F.array(F.col("_first") + F.floor(place), F.col("_first") + F.ceil(place)))).alias("_at"))
+    value = F.col("revenue").cast("double")
+    limits = (numbered.join(edges, [*keys, "_at"]).groupBy(*keys, "_share")
+              .agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+              .select(*keys, ((1 - F.col("_share")) * F.col("_low") + F.col("_share") * F.col("_high")).alias("p90_revenue")))
+    return (numbered.join(limits, keys).where(value > F.col("p90_revenue"))
+            .select(*keys, "driver_id", "revenue", "p90_revenue")
+            .orderBy(*keys, "driver_id"))
 
 
 _TOP_CELLS_CTE = CURRENT_TRIPS_CTE + """,
@@ -582,3 +590,26 @@ z AS (
 )
 SELECT *, {sql_round_ratio("total_order", "active_drivers")} AS trips_per_driver
 FROM z ORDER BY 1, 2"""
+
+
+def rider_service_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every rider a service zone: the home zone, or that of the first trip where the home zone is unknown."""
+    zones = load(spark, data_dir, "zones").select("zone_id", "zone_name", "region_name")
+    riders = load(spark, data_dir, "riders").select("rider_id", "home_zone_id")
+    trips = trips_now(spark, data_dir, ["trip_id", "rider_id", "ordered_at", "pickup_zone_id"])
+    known = trips.join(zones, trips.pickup_zone_id == zones.zone_id, "left_semi")
+    first = first_match(known, ["rider_id"], ["ordered_at", "trip_id"], ["pickup_zone_id"])
+    homes = zones.select(F.col("zone_id").alias("home_zone_id"), F.col("zone_id").alias("_home"))
+    found = riders.join(homes, "home_zone_id", "left").join(first, "rider_id", "left")
+    source = F.when(F.col("_home").isNotNull(), "home").when(F.col("pickup_zone_id").isNotNull(), "first_trip").otherwise("none")
+    return (found.select("rider_id", F.coalesce("_home", "pickup_zone_id").alias("zone_id"), source.alias("zone_source"))
+            .join(zones, "zone_id", "left").select("rider_id", "zone_id", "zone_name", "region_name", "zone_source"))
+
+
+RIDER_SERVICE_ZONE_SQL = CURRENT_TRIPS_CTE + """,
+first AS (SELECT rider_id, arg_min(pickup_zone_id, (ordered_at, trip_id)) AS zone FROM current_trips
+          WHERE pickup_zone_id IN (SELECT zone_id FROM zones) GROUP BY 1),
+r AS (SELECT rider_id, CASE WHEN home_zone_id IN (SELECT zone_id FROM zones) THEN home_zone_id ELSE zone END AS zone_id,
+  CASE WHEN home_zone_id IN (SELECT zone_id FROM zones) THEN 'home' WHEN zone IS NOT NULL THEN 'first_trip' ELSE 'none' END AS zone_source
+  FROM riders LEFT JOIN first USING (rider_id))
+SELECT rider_id, r.zone_id, zone_name, region_name, zone_source FROM r LEFT JOIN zones z ON z.zone_id = r.zone_id"""

@@ -33,20 +33,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; with ``partition_by`` one folder per value.
 
-    See :func:`_clustered` for how rows are laid out before a partitioned write.
+    Overwriting replaces the whole table, also partitions that ``df`` lacks,
+    whatever the session's overwrite mode.  See :func:`_clustered` for how rows
+    are laid out before a partitioned write.
     """
     out = _clustered(df, partition_by, sort_within) if partition_by else df
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       sort_within: Sequence[str] = ()) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are."""
-    (_clustered(df, partition_by, sort_within).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+def replace_partition(df: DataFrame, path: str, column: str, value: str,
+                      sort_within: Sequence[str]) -> str:
+    """Make ``df`` the whole content of one partition, also if it has no rows; return its folder."""
+    folder = f"{path}/{column}={value}"
+    (df.repartitionByRange(*sort_within).sortWithinPartitions(*sort_within)
+     .write.mode("overwrite").parquet(folder))
+    return folder
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Declared schemas of the operational tables and a schema-enforcing reader.
 
-Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  Reading with
-the declared schema (instead of inferring it) keeps types stable across loads,
-lets the scan prune to the columns a job selects, and makes a drifted file fail
-loudly instead of silently changing a report.
+Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  The reader
+compares its schema with the declared one and fails on a missing column or
+another type, which would otherwise load as nulls and change reports silently.
 """
 
 from __future__ import annotations
@@ -25,6 +24,10 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+def _entries(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(_schema(*fields), True)
+
+
 SCHEMAS: dict[str, T.StructType] = {
     # ride hailing
     "trips": _schema(
@@ -71,6 +74,32 @@ SCHEMAS: dict[str, T.StructType] = {
         ("txn_type", _S), ("channel", _S), ("device_id", _S),
         ("counterparty_account_id", _L), ("txn_at", _TS), ("amount", _money(20)),
         ("status", _S), ("alert_level", _S), ("note", _S)),
+    "bank_loans": _schema(
+        ("loan_id", _L), ("customer_id", _L), ("principal", _money(20)), ("tenor_months", _I),
+        ("monthly_rate", T.DecimalType(8, 4)), ("start_date", _D), ("status", _S),
+        ("payments", _entries(("payment_id", _L), ("paid_at", _TS), ("amount", _money(20)),
+                              ("status", _S)))),
+    # manufacturing
+    "production_orders": _schema(
+        ("production_id", _L), ("product_id", _L), ("plant_id", _I), ("started_at", _TS),
+        ("finished_at", _TS), ("target_qty", _money(14)), ("good_qty", _money(14)),
+        ("defect_qty", _money(14)), ("status", _S),
+        ("bills", _entries(("bom_id", _L), ("active", _B), ("material_id", _L),
+                           ("quantity", T.DecimalType(14, 4)))),
+        ("usage", _entries(("material_id", _L), ("planned_qty", T.DecimalType(16, 4)),
+                           ("actual_qty", T.DecimalType(16, 4))))),
+    "purchase_orders": _schema(
+        ("po_line_id", _L), ("po_id", _L), ("supplier_id", _L), ("supplier_country", _S),
+        ("material_id", _L), ("ordered_at", _TS), ("promised_on", _D), ("quantity", _money(14)),
+        ("unit_price", _money(16)), ("status", _S),
+        ("deliveries", _entries(("delivery_id", _L), ("received_at", _TS),
+                                ("received_qty", _money(14)), ("damaged_qty", _money(14)),
+                                ("status", _S)))),
+    # university
+    "course_scores": _schema(
+        ("score_id", _L), ("student_id", _L), ("intake_year", _I), ("semester", _I),
+        ("course_id", _L), ("credits", _I), ("prerequisite_id", _L),
+        ("min_score", T.DecimalType(5, 2)), ("score", T.DecimalType(5, 2))),
 }
 
 RIDE_TABLES = ("trips", "riders", "drivers", "zones", "promos", "driver_incentives")
@@ -84,5 +113,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table; raise if a declared column is missing or has another type."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    found = {f.name: f.dataType.simpleString() for f in table.schema}
+    for field in SCHEMAS[name]:
+        want = field.dataType.simpleString()
+        if found.get(field.name) != want:
+            raise ValueError(f"{name}.{field.name}: expected {want}, found {found.get(field.name, 'no such column')}")
+    return table.select(*SCHEMAS[name].names)

@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from branchlytics.sources.tables import ALL_TABLES
+from branchlytics.sources.tables import SCHEMAS
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in ALL_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

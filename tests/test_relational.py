@@ -26,7 +26,7 @@ def test_clamp_and_document_number(spark):
     rows = df.select(clamp("x", 0.0, 1.0).alias("c"),
                      document_number("ORD-", "ts", "n").alias("d")).collect()
     assert [r.c for r in rows] == [1.0, 0.0, None]
-    assert [r.d for r in rows] == ["ORD-20260301-000042", "ORD-20261231-123456", None]
+    assert [r.d for r in rows] == ["ORD-20260301-000042", "ORD-20261231-1234567", None]
 
 
 def test_flag_spikes_needs_three_full_months(spark):
