@@ -54,10 +54,10 @@ def replace_partition(df: DataFrame, path: str, column: str, value: str,
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read a stored table; with ``schema``, just its columns, also if no row was ever written."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
