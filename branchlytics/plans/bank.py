@@ -363,11 +363,12 @@ def bank_device_dimension(spark: SparkSession, data_dir: str, out_dir: str | Non
     known = spark.createDataFrame([], schema)
     for month in _months(txns):
         loaded = txns.where(month_start("txn_at") == F.lit(month))
-        grown, keyed = get_or_create_keys(known, loaded, ["device_id"], "device_key")
+        grown, _ = get_or_create_keys(known, loaded, ["device_id"], "device_key")
         folder = f"{out}/devices/{month}"
         write_table(grown.withColumn("first_month", F.coalesce("first_month", F.lit(month))), folder)
-        replace_partition(keyed, f"{out}/txn_devices", "txn_month", str(month), ["txn_id"])
         known = read_table(spark, folder, schema)
+        keyed = loaded.join(known.select("device_id", "device_key"), "device_id")
+        replace_partition(keyed, f"{out}/txn_devices", "txn_month", str(month), ["txn_id"])
     return known
 
 
