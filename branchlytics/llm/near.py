@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key, word_bounds
 
 BANDS, ROWS = 24, 4  # finds a pair of similarity 0.8 with probability 1 - 3e-6
-HUBS = 8
+COUNTERS = 1 << 20
 
 
 def shingles(prints: Fingerprints, data: np.ndarray, rows: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
@@ -133,8 +133,64 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
             return labels
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle sets are similar enough."""
+    common = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("elements").alias("left")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("elements").alias("right")), "b")
+            .where(F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right")))
+            .where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b"))
+
+
+def _rarest(counts: np.ndarray, similarity: float):
+    """The rarest elements of each set, as many as similar sets can't all miss, with their places by rarity."""
+    def run(batches):
+        for batch in batches:
+            element, place, size = [], [], []
+            for elements in batch.column(2):
+                values = elements.values.to_numpy()
+                first = len(values) - int(np.ceil(similarity * len(values) - 1e-9)) + 1
+                element.append(values[np.lexsort((values, counts[values % COUNTERS]))[:first]])
+                place.append(np.arange(len(element[-1]), dtype=np.int32))
+                size.append(len(values))
+            if element:
+                of = np.repeat(np.arange(len(element)), [len(e) for e in element])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)), pa.array(np.concatenate(element)),
+                     pa.array(np.concatenate(place)), pa.array(np.array(size, np.int32)[of])],
+                    names=["key", "label", "element", "place", "size"])
+
+    return run
+
+
+def unmet_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (key, label, elements) with different labels that may be similar enough.
+
+    Of two similar sets, each has one of the other's rarest elements among its own
+    rarest.  Its place in both bounds what they can share, which rules out most
+    pairs.  Counters shared by several elements only make the order less sharp.
+    """
+    elements = sets.select(F.explode("elements").alias("element"))
+    counts = np.zeros(COUNTERS, np.int64)
+    for slot, n in elements.groupBy(F.pmod("element", F.lit(COUNTERS))).count().collect():  # at most COUNTERS rows
+        counts[slot] = n
+    rarest = saved(sets.select("key", "label", "elements").mapInArrow(
+        _rarest(counts, similarity), "key binary, label binary, element int, place int, size int"), "rarest-shingles")
+    # all sets of an element's main label are one class already, so only the others look for partners
+    mixed = (rarest.groupBy("element", "label").agg(F.count("*").alias("n"))
+             .groupBy("element").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+             .where("labels > 1").drop("labels"))
+    mixed = saved(rarest.join(mixed, "element"), "mixed-shingles")
+    side = lambda name: mixed.select("element", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "label", "place", "size", "main")))
+    shared = F.least("x_place", "y_place") + F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
+    return (side("x").where("x_label != x_main").join(side("y"), "element")
+            .where("x_label != y_label and (y_label = y_main or x_key < y_key)")
+            .where(shared >= similarity / (1 + similarity) * (F.col("x_size") + F.col("y_size")) - 1e-6)
+            .select(F.least("x_key", "y_key").alias("a"), F.greatest("x_key", "y_key").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, weighted: bool = False,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text", hubs: int = 8) -> DataFrame:
     """Class of near duplicates of every document.
 
     Returns ``id_column``, ``text_key`` (a digest of the text) and ``class_id``, the
@@ -145,9 +201,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, we
     empty, and empty texts are copies of each other; a text of fewer words is one
     shingle; texts without any word only match exact copies.
 
-    Within each band a document is compared with the ``HUBS`` most connected
-    members, which covers every pair of a small group; in a large one, a link
-    between two documents of which neither is near a hub can be missed.
+    Within each band a document is first compared with the ``hubs`` most connected
+    members, which covers every pair of a small group and joins most of a large one.
+    Members of large groups that are still in different classes then meet by their
+    rarest shingles, so no link between classes is lost; ``hubs`` only affects speed.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(text_key(F.col(text_column)).alias("key"), F.xxhash64(id_column).alias("home"),
@@ -159,21 +216,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, we
     met = saved(bands.join(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "band-members")
     central = met.groupBy("key").agg(F.sum("size").alias("meetings"))
     order = Window.partitionBy("band").orderBy(F.desc("meetings"), "key")
-    hubs = (met.join(central, "key").withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= HUBS).select("band", F.col("key").alias("hub")))
-    pairs = saved(met.join(hubs, "band").where("key != hub")
+    chosen = (met.join(central, "key").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= hubs).select("band", F.col("key").alias("hub")))
+    pairs = saved(met.join(chosen, "band").where("key != hub")
                   .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "pairs")
 
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = (met.select("key").distinct()
               .join(owners, "key").select("key", F.xxhash64("id").alias("home")))
     sets = saved(texts.join(wanted, ["key", "home"]).select("key", "text")
                  .mapInArrow(_sets(words, weighted), "key binary, elements array<int>"), "shingle-sets")
-    common = F.size(F.array_intersect("left", "right"))
-    links = (pairs.join(sets.select(F.col("key").alias("a"), F.col("elements").alias("left")), "a")
-             .join(sets.select(F.col("key").alias("b"), F.col("elements").alias("right")), "b")
-             .where(F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right")))
-             .where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b"))
-    labels = components(links, "a", "b")
+    labels = components(_linked(pairs, sets, similarity), "a", "b")
+
+    large = (met.where(F.col("size") > hubs + 1).join(labels, "key", "left")
+             .select("band", "key", F.coalesce("label", "key").alias("label")))
+    apart = large.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    apart = saved(large.join(apart, "band").select("key", "label").distinct().join(sets, "key"), "sets-apart")
+    more = saved(_linked(unmet_pairs(apart, similarity), sets, similarity), "further-links")
+    if not more.isEmpty():
+        labels = components(more.unionByName(labels.select(F.col("key").alias("a"), F.col("label").alias("b"))), "a", "b")
+
     classes = owners.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     least = classes.groupBy("label").agg(F.min("id").alias("class_id"))
     named = classes.join(least, "label").select(F.col("key").alias("text_key"), "class_id")

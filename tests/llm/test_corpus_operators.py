@@ -113,6 +113,22 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert kept.columns == docs.columns and kept.count() == len(set(label))
 
 
+def test_links_far_from_the_hubs_are_found(spark):
+    # twins in a crowd that shares all its blocks: every band is large, and few twins hold its only hub
+    chance, blocks, rows = random.Random(4), [prose(i, 10) for i in range(60)], []
+    for i in range(150):
+        order = chance.sample(range(60), 60)
+        rows += [(2 * i + j, " ".join(blocks[k] for k in sorted(order[:48 - 4 * j]))) for j in range(2)]
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for _, t in rows]
+    links = {(a, b) for a in range(300) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(links) > 100
+    least = list(range(300))
+    for a, b in sorted(links) * 3:
+        least[a] = least[b] = min(least[a], least[b])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs, hubs=1).collect()} == dict(enumerate(least))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(5)
     element = np.arange(1, 301).astype(np.uint64)
