@@ -166,9 +166,10 @@ def _rarest(counts: np.ndarray, similarity: float):
 def unmet_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of ``sets`` (key, label, elements) with different labels that may be similar enough.
 
-    Of two similar sets, each has one of the other's rarest elements among its own
-    rarest.  Its place in both bounds what they can share, which rules out most
-    pairs.  Counters shared by several elements only make the order less sharp.
+    Similar sets share some of their rarest elements.  From the first that they
+    share on, enough elements must be left in both to be similar, so a pair is only
+    looked at where that holds.  Counters shared by several elements only make the
+    order less sharp.
     """
     elements = sets.select(F.explode("elements").alias("element"))
     counts = np.zeros(COUNTERS, np.int64)
@@ -182,10 +183,10 @@ def unmet_pairs(sets: DataFrame, similarity: float) -> DataFrame:
              .where("labels > 1").drop("labels"))
     mixed = saved(rarest.join(mixed, "element"), "mixed-shingles")
     side = lambda name: mixed.select("element", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "label", "place", "size", "main")))
-    shared = F.least("x_place", "y_place") + F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
+    left = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
     return (side("x").where("x_label != x_main").join(side("y"), "element")
             .where("x_label != y_label and (y_label = y_main or x_key < y_key)")
-            .where(shared >= similarity / (1 + similarity) * (F.col("x_size") + F.col("y_size")) - 1e-6)
+            .where(left >= similarity / (1 + similarity) * (F.col("x_size") + F.col("y_size")) - 1e-6)
             .select(F.least("x_key", "y_key").alias("a"), F.greatest("x_key", "y_key").alias("b")).distinct())
 
 
