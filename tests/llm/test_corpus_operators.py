@@ -273,3 +273,21 @@ def test_main_text_of_pages(spark):
     for i in range(40):
         assert got[i] == f"Story {i} & more\n\nFirst Story {i}, in two lines.\n\nSecond part here\n\nStory {i} one\n\ntwo"
     assert [got[i] for i in range(100, 104)] == ["", "", "plain <b> text", ""]
+
+
+def _texts(spark, bodies):
+    """Main texts of pages of one site, each given by the inner part of its body."""
+    rows = [(i, f"http://site.example/{i}", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copied_articles_and_shared_subheadings_stay(spark, tag):
+    # three quarters of the pages carry one article under different menus and adverts
+    story = lambda i: f"<h2>Ingredients</h2><p>{prose(i, 30)}</p><h2>Method</h2><p>{prose(1000 + i, 30)}</p>"
+    whole = lambda i: "\n\n".join(["Ingredients", prose(i, 30), "Method", prose(1000 + i, 30)])
+    taken = [i if i % 4 == 0 else 1 for i in range(120)]
+    got = _texts(spark, [f"<div class='x{i % 7}'>Go to page {i % 7}</div><div class='tip'><p>Tip {i % 2}</p></div><{tag}>{story(n)}"
+                         f"<div class='tools'><p>Print this page</p></div></{tag}><p>All rights reserved</p>" for i, n in enumerate(taken)])
+    assert got == [whole(n) for n in taken]
