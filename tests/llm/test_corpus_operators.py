@@ -291,3 +291,13 @@ def test_copied_articles_and_shared_subheadings_stay(spark, tag):
     got = _texts(spark, [f"<div class='x{i % 7}'>Go to page {i % 7}</div><div class='tip'><p>Tip {i % 2}</p></div><{tag}>{story(n)}"
                          f"<div class='tools'><p>Print this page</p></div></{tag}><p>All rights reserved</p>" for i, n in enumerate(taken)])
     assert got == [whole(n) for n in taken]
+
+
+def test_names_in_the_markup_never_remove_the_article(spark):
+    text = prose(5, 60)
+    story = f"<h1>Title</h1><p>{text}</p>"
+    bodies = [f"<article class='post has-sidebar'>{story}</article>", f"<div class='content with-sidebar'>{story}<div class='sidebar'>Links</div></div>",
+              f"<div id='search-results'>{story}</div><div class='ad'>Buy</div>", f"<form id='page'><div class='menu-page'>{story}</div></form>",
+              f"<div class='story'>{story}</div>" + "<article class='card'><p>Another story</p></article>" * 4,
+              f"<article>{story}</article><div id='comments'><p>{prose(6, 90)}</p><p>{prose(7, 90)}</p></div>"]
+    assert _texts(spark, bodies) == [f"Title\n\n{text}"] * len(bodies)
