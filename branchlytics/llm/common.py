@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from branchlytics.session import fresh_dir
 
 CHUNK_BYTES = 1 << 20  # texts are worked on in slices of about this size
+# Any character that may be no letter, or of a script written without spaces; most Latin texts have none.
+UNUSUAL = r"[\x{80}-\x{BF}\x{D7}\x{F7}\x{2B0}-\x{10FFFF}]"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&\P{M}]\p{M}*"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -29,6 +32,17 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def word_text(text: Column) -> Column:
+    """Lower-case text for ``word_bounds``: all punctuation and spaces beyond ASCII are blanks.
+
+    In scripts written without spaces each character is a word.  Invisible marks such
+    as soft hyphens are left out; a null text is empty.
+    """
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.regexp_replace(F.regexp_replace(text, r"\p{Cf}+", ""), r"[^\p{L}\p{M}\p{N}\x00-\x7F]+", " ")
+    return F.when(text.rlike(UNUSUAL), F.regexp_replace(spaced, UNSPACED, " $0 ")).otherwise(text)
+
+
 def slices(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole rows of about ``limit`` bytes.
 

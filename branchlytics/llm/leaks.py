@@ -3,7 +3,8 @@
 The items form a BM25 inverted index.  Every passage of every document is a
 query to it.  An item is retrieved if the passage reaches a set share of the
 score that the item gives itself, and counts as leaked if the passage also holds
-most of the word sequences of both its question and its answer.
+most of the word sequences of both its question and its answer.  Items of a few
+words are looked up as they are: a document must hold all their words in a row.
 
 Most passages are ruled out together: rare terms give a partial score per item,
 and all common terms together can only add their known maxima.  What remains is
@@ -21,23 +22,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from branchlytics.llm.common import Fingerprints, mix, saved, slices, word_bounds
+from branchlytics.llm.common import Fingerprints, mix, saved, slices, word_bounds, word_text
 
 ITEMS_PER_INDEX = 20_000  # larger benchmarks are searched in parts, so an index always fits a task
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # shorter items must occur word for word
 GRAM = 3
 BLOCK = 64
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    value = words[:max(0, len(words) - GRAM + 1)]
-    for j in range(1, GRAM):
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of every run of ``length`` words."""
+    value = words[:max(0, len(words) - length + 1)]
+    for j in range(1, length):
         value = mix(value * np.uint64(31) + words[j:j + len(value)])
     return value
 
 
 class ItemIndex:
-    """BM25 impacts of the items' terms, each as a share of the item's own score."""
+    """BM25 impacts of the items' terms, each as a share of the item's own score.
+
+    ``short`` has the items of fewer than ``LEAST_WORDS`` words, by number of words
+    and fingerprint of them all.
+    """
 
     def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
         prints = Fingerprints()
@@ -50,14 +56,18 @@ class ItemIndex:
 
         self.ids, texts = [], []
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item, question, answer in items:
             q, a = words(question), words(answer)
-            if len(q) + len(a) >= LEAST_WORDS:
+            whole = np.concatenate([q, a])
+            if 0 < len(whole) < LEAST_WORDS:
+                self.short[len(whole)][int(_runs(whole, len(whole))[0])].append(item)
+            elif len(whole):
                 self.ids.append(item)
-                whole = np.concatenate([q, a])
                 texts.append(whole)
                 # the joint belongs to the answer; a part too short for a sequence is covered by its neighbour
-                self.parts.append((_grams(q), _grams(np.concatenate([q[-(GRAM - 1):], a]))))
+                self.parts.append((_runs(q, GRAM), _runs(np.concatenate([q[-(GRAM - 1):], a]), GRAM)))
+        self.short = {length: dict(found) for length, found in self.short.items()}
         self.longest = max(map(len, texts), default=1)
         counts = [Counter(t.tolist()) for t in texts]
         documents = Counter(t for c in counts for t in c)
@@ -137,6 +147,7 @@ def _searcher(index: ItemIndex, threshold: float, overlap: float):
     seen = np.zeros(1 << 18, bool)
     seen[index.terms >> np.uint64(46)] = True
     stride = index.longest
+    short = {length: np.array(sorted(found), np.uint64) for length, found in index.short.items()}
 
     def find(texts: pa.Array) -> list[tuple]:
         out = []
@@ -144,6 +155,14 @@ def _searcher(index: ItemIndex, threshold: float, overlap: float):
             prints.load(data)
             start, end, row = word_bounds(data, rows)
             word = prints(start, end)
+            for length, wanted in short.items():
+                runs = _runs(word, length)
+                at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)] == runs)
+                at = at[row[at] == row[at + length - 1]]
+                for r, run in set(zip(row[at].tolist(), runs[at].tolist())):
+                    out += [(r + first, item, 1.0, 1.0, 1.0) for item in index.short[length][run]]
+            if not index.ids:
+                continue
             begin = np.searchsorted(row, np.arange(last - first + 1))
             # passages of two strides, one stride apart: each item lies whole in one of them
             many = np.maximum(-(-np.diff(begin) // stride) - 1, 1)
@@ -163,7 +182,7 @@ def _searcher(index: ItemIndex, threshold: float, overlap: float):
                 if retrieved:
                     r = int(np.searchsorted(offset, p, "right")) - 1
                     a = begin[r] + (p - offset[r]) * stride
-                    grams = _grams(word[a:min(a + 2 * stride, begin[r + 1])])
+                    grams = _runs(word[a:min(a + 2 * stride, begin[r + 1])], GRAM)
                 for item, score in retrieved:
                     question, answer = (float(np.isin(g, grams).mean()) if len(g) else 1.0 for g in index.parts[item])
                     if min(question, answer) >= overlap:
@@ -197,11 +216,11 @@ def _clean(index: ItemIndex, threshold: float, overlap: float):
 
 
 def _indexes(items: DataFrame, item_column: str) -> list[ItemIndex]:
-    stored = saved(items.select(item_column, "question", "answer"), "test-items")
+    stored = saved(items.select(item_column, word_text(F.col("question")).alias("question"), word_text(F.col("answer")).alias("answer")), "test-items")
     parts = math.ceil(stored.count() / ITEMS_PER_INDEX)
     chosen = F.pmod(F.xxhash64(item_column, "question"), F.lit(parts))
     indexes = (ItemIndex([tuple(r) for r in stored.where(chosen == part).collect()]) for part in range(parts))
-    return [index for index in indexes if index.ids]
+    return [index for index in indexes if index.ids or index.short]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
@@ -211,13 +230,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     ``items`` has ``item_column``, ``question`` and ``answer`` (null: empty).  Returns
     ``id_column``, ``item_column`` and the best ``score``, ``question_overlap`` and
     ``answer_overlap`` of any passage.  Case and punctuation don't count.  Items of
-    fewer than ``LEAST_WORDS`` words can't be told from ordinary text and are not
-    searched.  Null texts hold nothing; items repeated under several ids are each
+    fewer than ``LEAST_WORDS`` words are found where all their words stand in a row;
+    in scripts without spaces each character is a word.  Null texts hold nothing; items repeated under several ids are each
     reported; an empty table on either side gives an empty result.
     """
     kind = {c: d.schema[c].dataType.simpleString() for d, c in ((docs, id_column), (items, item_column))}
     schema = f"id {kind[id_column]}, item {kind[item_column]}, score double, question_overlap double, answer_overlap double"
-    texts = docs.select(F.col(id_column).alias("id"), F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), word_text(F.col(text_column)).alias("text"))
     item_type = to_arrow_type(items.schema[item_column].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for number, index in enumerate(_indexes(items, item_column)):
@@ -231,7 +250,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overl
                 text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that contain no test item, with all their columns; rules as in ``find_leaks``."""
     for index in _indexes(items, item_column):
-        text = F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("__text")
+        text = word_text(F.col(text_column)).alias("__text")
         docs = docs.select(text, "*").mapInArrow(_clean(index, threshold, overlap), docs.schema)
     return docs
 

@@ -209,6 +209,19 @@ def test_leaks_are_found_whole(spark, docs, empty):
     assert {r.doc_id for r in leaks.drop_leaked(leaked, table).collect()} == {100, 102}
 
 
+def test_short_test_items_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?", "Paris"), (2, "Is Rome the capital of France?", "No"), (3, "日本の首都はどこですか", "東京"),
+             (4, "2+2?", "4"), (5, "?", None), (6, "水の色", "青"), (7, "What is the capital of France", "Paris.")]
+    table = spark.createDataFrame(items, "item_id int, question string, answer string")
+    rows = [(1, "So: what is the capital of France? Paris, we said."), (2, "What is the capital? Paris of France"), (3, "問題。日本の首都はどこですか？東京です。"),
+            (4, "What is the capital of"), (5, "France Paris"), (6, "これは水の色、青い"), (7, "What\u00a0is the\u2014capital of \u201cFrance\u201d\u2026 Paris")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    want = {(1, 1), (1, 7), (3, 3), (6, 6), (7, 1), (7, 7)}
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, table).collect()} == want
+    assert {r.doc_id for r in leaks.drop_leaked(docs, table).collect()} == {2, 4, 5}
+    assert {r.doc_id for r in leaks.find_leaks(docs, table.where("item_id = 6")).collect()} == {6}
+
+
 def test_wand_finds_all_items_above_the_threshold():
     chance = random.Random(4)
     items = [(i, " ".join(chance.choices(WORDS, k=12)), " ".join(chance.choices(WORDS, k=6))) for i in range(300)]
