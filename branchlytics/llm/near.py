@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key, word_bounds
+from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key, word_bounds, word_text
 
 BANDS, ROWS = 24, 4  # finds a pair of similarity 0.8 with probability 1 - 3e-6
 COUNTERS = 1 << 20
@@ -197,19 +197,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, we
     Returns ``id_column``, ``text_key`` (a digest of the text) and ``class_id``, the
     least id in the class.  Two documents are linked if the Jaccard similarity of
     their shingles of ``words`` words is at least ``similarity``; case and
-    punctuation don't count.  With ``weighted``, repeated shingles count as often as
-    they occur.  Linked documents and exact copies share a class.  Null counts as
-    empty, and empty texts are copies of each other; a text of fewer words is one
-    shingle; texts without any word only match exact copies.
+    punctuation don't count, and in scripts without spaces each character is a word.
+    With ``weighted``, repeated shingles count as often as they occur.  Linked
+    documents and exact copies share a class.  Null counts as empty, and empty texts
+    are copies of each other; a text of fewer words is one shingle; texts without any
+    word only match exact copies.
 
     Within each band a document is first compared with the ``hubs`` most connected
     members, which covers every pair of a small group and joins most of a large one.
     Members of large groups that are still in different classes then meet by their
     rarest shingles, so no link between classes is lost; ``hubs`` only affects speed.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(text_key(F.col(text_column)).alias("key"), F.xxhash64(id_column).alias("home"),
-                        F.lower(text).alias("text"))
+                        word_text(F.col(text_column)).alias("text"))
     owners = saved(docs.select(text_key(F.col(text_column)).alias("key"), F.col(id_column).alias("id"))
                    .groupBy("key").agg(F.min("id").alias("id")), "distinct-texts")
     bands = saved(texts.select("key", "text").mapInArrow(_bands(words, BANDS, ROWS, weighted),

@@ -129,6 +129,17 @@ def test_links_far_from_the_hubs_are_found(spark):
     assert {r.doc_id: r.class_id for r in near.near_duplicates(docs, hubs=1).collect()} == dict(enumerate(least))
 
 
+def test_near_duplicates_in_other_typography_and_scripts(spark):
+    plain = " ".join(prose(i, 12) + " don't - stop" for i in range(12))
+    curly = plain.replace("'", "\u2019").replace(" - ", "\u2014").replace("stop ", "st\u00adop\u00a0")
+    chance = random.Random(3)
+    signs = ["".join(chr(chance.randrange(0x4E00, 0x5E00)) for _ in range(60)) for _ in range(8)]
+    changed = [s[:30] + "\u6c34" + s[31:] for s in signs]  # one character in each paragraph
+    rows = [(1, plain), (2, curly), (3, "\u3002".join(signs)), (4, "\uff0c".join(changed)), (5, prose(900, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(5)
     element = np.arange(1, 301).astype(np.uint64)
