@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from branchlytics.llm import language, leaks, near, packing, pages, personal, quality, repeats, search, shards
+from branchlytics.llm import (language, leaks, manifest, near, negatives, packing, pages, personal, quality, repeats, search, shards,
+                              toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +79,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page and its length in characters."""
     return (pages.main_text(_table(spark, data_dir, "pages"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; a third of the labels is held out from learning."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder(3) == 1
+    return toxicity.score_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best rows of other labels just below each positive of every hundredth vector.
+
+    Every seventh vector is moved to the next label first.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def documents_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, checked against a copy in which a third of the texts lost its capitals."""
+    upper = "".join(map(chr, range(65, 91)))
+    lowered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    found = manifest.merkle_manifest(_table(spark, data_dir, "documents"), presented={
+        "text": F.when(lowered, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))})
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("presented"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
