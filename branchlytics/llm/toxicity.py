@@ -199,30 +199,33 @@ def _fit(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / spread), float(weights[1] - weights[0] * middle / spread)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, id_column: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_column: str = "doc_id",
                    text_column: str = "text", label_column: str = "toxic") -> Model | None:
     """Learn word scores and their chance law; None unless both labels occur.
 
-    Words are counted in four fifths of the labelled documents.  About ``sample_rows``
-    of the others, taken by a hash of the id, fit the law and the final curve.
+    About ``sample_rows`` toxic and as many clean documents are used, taken by a hash of
+    the id.  Words are counted in four fifths of them; the rest fits the law and the
+    final curve.
     """
     marked = (labels.where(F.col(label_column).isNotNull()).groupBy(id_column)
               .agg((F.max(label_column) > 0).cast("int").alias("label")))
-    rows = docs.select(id_column, plain_text(F.col(text_column)).alias("text")).join(marked, id_column).select(
-        "text", "label", F.pmod(F.xxhash64(id_column, F.lit("part")), F.lit(5_000_000)).alias("draw"))
     total, toxic = marked.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == total:
         return None
-    counts = (rows.where("draw >= 1000000").select("text", "label")
-              .mapInArrow(_count, "bin long, clean long, toxic long")
+    limit = F.when(F.col("label") == 1, sample_rows / toxic).otherwise(sample_rows / (total - toxic))
+    drawn = marked.where(F.pmod(F.xxhash64(id_column, F.lit("draw")), F.lit(1_000_000)) < limit * 1_000_000)
+    # the sample is bounded, so its ids go to the texts and no text is moved
+    rows = docs.select(id_column, text_column).join(F.broadcast(drawn), id_column).withColumn(
+        "part", F.pmod(F.xxhash64(id_column, F.lit("part")), F.lit(5)))
+    texts = lambda part: part.select(plain_text(F.col(text_column)).alias("text"), "label")
+    counts = (texts(rows.where("part > 0")).mapInArrow(_count, "bin long, clean long, toxic long")
               .groupBy("bin").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())  # at most BINS rows
     kinds = np.zeros((2, BINS + 1))
     for kind, name in enumerate(("clean", "toxic")):
         kinds[kind][counts["bin"].to_numpy()] = counts[name].to_numpy()
-    model = Model(kinds[1].astype(np.float32), kinds.sum(axis=0).astype(np.float32), toxic / total)
-    drawn = int(1e6 * min(1.0, sample_rows / (total / 5)))
-    tried = (rows.where(F.col("draw") < drawn).select("text", "label")
-             .mapInArrow(_measure(model), "size long, label int, runs array<double>, steps array<long>").toArrow())
+    odds = min(toxic, sample_rows) / min(total - toxic, sample_rows)
+    model = Model(kinds[1].astype(np.float32), kinds.sum(axis=0).astype(np.float32), odds / (1 + odds))
+    tried = (texts(rows.where("part = 0")).mapInArrow(_measure(model), "size long, label int, runs array<double>, steps array<long>").toArrow())
     label = tried["label"].to_numpy()
     if not len(label) or label.min() == label.max():
         return model
@@ -232,7 +235,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000
     clean = label == 0
     model = model._replace(rate=rate, chance=float(clean.sum() / (np.maximum(sizes, 1) * np.exp(-rate * best))[clean].sum()))
     slope, level = _fit(np.array([evidence(model, n, r) for n, r in zip(sizes, runs)]), label)
-    return model._replace(slope=slope, level=level)
+    # the curve was fitted to the sample's odds; texts come with those of all labels
+    return model._replace(slope=slope, level=level + float(np.log(toxic / (total - toxic) / odds)))
 
 
 def _score(model: Model):
@@ -255,7 +259,7 @@ def _score(model: Model):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, id_column: str = "doc_id",
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_column: str = "doc_id",
                    text_column: str = "text", label_column: str = "toxic") -> DataFrame:
     """Per row of ``docs`` its id, ``score`` from 0 (clean) to 1 (toxic) and ``passages``.
 
