@@ -53,6 +53,12 @@ def replace_partition(df: DataFrame, path: str, column: str, value: str,
     return folder
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_within: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for, all in one write; others stay."""
+    (_clustered(df, partition_by, sort_within).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; with ``schema``, just its columns, also if no row was ever written."""
     if schema is None:
