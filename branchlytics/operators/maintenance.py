@@ -55,6 +55,18 @@ def assign_ids(new_rows: DataFrame, order: Sequence[Column | str], id_col: str,
     return dense_sequence(new_rows, order, id_col, start=start)
 
 
+def new_keys(dimension: DataFrame, candidates: DataFrame, natural_keys: Sequence[str], id_col: str,
+             order: Sequence[Column | str] = ()) -> DataFrame:
+    """Candidates that the dimension lacks, with ids that continue after its largest one.
+
+    Candidates hold each natural key once; ids follow ``order`` (default: the keys).
+    """
+    keys = list(natural_keys)
+    missing = candidates.join(dimension.select(*keys), keys, "left_anti")
+    top = dimension.agg(F.max(id_col)).first()[0]
+    return assign_ids(missing, order or keys, id_col, (top or 0) + 1)
+
+
 def get_or_create_keys(dimension: DataFrame, wanted: DataFrame, natural_keys: Sequence[str],
                        id_col: str) -> tuple[DataFrame, DataFrame]:
     """Look up the id of each wanted natural key, creating ids for missing keys.
@@ -64,9 +76,7 @@ def get_or_create_keys(dimension: DataFrame, wanted: DataFrame, natural_keys: Se
     present keep theirs, so a rerun creates nothing.
     """
     keys = list(natural_keys)
-    missing = wanted.select(*keys).distinct().join(dimension.select(*keys), keys, "left_anti")
-    top = dimension.agg(F.max(id_col).alias("_top")).first()["_top"]
-    created = assign_ids(missing, keys, id_col, (top or 0) + 1)
+    created = new_keys(dimension, wanted.select(*keys).distinct(), keys, id_col)
     extra = [c for c in dimension.columns if c not in keys and c != id_col]
     for c in extra:
         created = created.withColumn(c, F.lit(None).cast(dimension.schema[c].dataType))

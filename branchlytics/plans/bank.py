@@ -16,11 +16,12 @@ from branchlytics.operators.intervals import distinct_items_in_window
 from branchlytics.operators.ranking import top_dense_ranks
 from branchlytics.operators.trends import (
     fill_spine, month_bounds, month_spine, with_growth_scaled)
-from branchlytics.operators.maintenance import get_or_create_keys
+from branchlytics.operators.maintenance import new_keys
 from branchlytics.operators.transforms import instalment_parts
 from branchlytics.operators.transforms import instalment_schedule as schedule_instalments
 from branchlytics.session import fresh_dir
-from branchlytics.sources.sinks import read_table, replace_partition, write_table
+from branchlytics.sources.loads import finish_load, finished_loads, in_force, next_number, unseen
+from branchlytics.sources.sinks import read_table, stored, write_table
 from branchlytics.sources.tables import load
 
 AS_OF = "2026-10-01 00:00:00"
@@ -342,34 +343,40 @@ SELECT loan_id, customer_id, coalesce(due_amount, 0) AS due_amount, paid AS paid
 FROM l LEFT JOIN s USING (loan_id)"""
 
 
-# Devices and statements, month by month ----------------------------------------------------
-def _months(txns: DataFrame) -> list:
-    return sorted(r.month for r in txns.select(month_start("txn_at").alias("month")).distinct().collect())
+# Devices and statements that grow with each load ------------------------------------------
+DEVICE = T.StructType([T.StructField("device_key", T.LongType()), T.StructField("device_id", T.StringType()),
+                       T.StructField("first_month", T.DateType()), T.StructField("load", T.LongType())])
+KEYED_TXN = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("device_key", T.LongType()),
+                          T.StructField("txn_month", T.DateType()), T.StructField("load", T.LongType())])
 
 
 def bank_device_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the dimension of customer devices month by month; known devices keep their id.
+    """Add the devices of new transactions to the stored dimension; known devices keep their key.
 
-    Each load reads the stored dimension, adds the month's new devices with the
-    next ids in order of ``device_id``, and stores the next version.  The
-    transactions of the month are written beside it with their ``device_key``.
+    New ones get the next keys by the month that brings them, then ``device_id``, so
+    months loaded one by one and months loaded together get the same keys.  With
+    ``out_dir`` a run continues from what earlier runs stored there; transactions that
+    are stored already change nothing.  Each transaction's ``device_key`` is written
+    to ``txn_devices``.
     """
     out = out_dir or fresh_dir(spark, "devices")
+    log, devices, keyed = (f"{out}/{name}" for name in ("device_loads", "devices", "txn_devices"))
+    loads = finished_loads(spark, log)
+    number = next_number(loads)
+    known = stored(spark, devices, DEVICE).where(F.col("load") < number)
     txns = (load(spark, data_dir, "bank_txns").where("device_id IS NOT NULL")
             .select("txn_id", "txn_at", "device_id"))
-    schema = T.StructType([T.StructField("device_key", T.LongType()),
-                           T.StructField("device_id", T.StringType()),
-                           T.StructField("first_month", T.DateType())])
-    known = spark.createDataFrame([], schema)
-    for month in _months(txns):
-        loaded = txns.where(month_start("txn_at") == F.lit(month))
-        grown, _ = get_or_create_keys(known, loaded, ["device_id"], "device_key")
-        folder = f"{out}/devices/{month}"
-        write_table(grown.withColumn("first_month", F.coalesce("first_month", F.lit(month))), folder)
-        known = read_table(spark, folder, schema)
-        keyed = loaded.join(known.select("device_id", "device_key"), "device_id")
-        replace_partition(keyed, f"{out}/txn_devices", "txn_month", str(month), ["txn_id"])
-    return known
+    txns = unseen(txns, stored(spark, keyed, KEYED_TXN).where(F.col("load") < number), "txn_id", "txn_at", "txn_month")
+    first = txns.agg(F.min("txn_at")).first()[0]
+    if first is not None:
+        used = txns.groupBy("device_id").agg(month_start(F.min("txn_at")).alias("first_month"))
+        write_table(new_keys(known, used, ["device_id"], "device_key", ["first_month", "device_id"]), f"{devices}/load={number}")
+        known = stored(spark, devices, DEVICE).where(F.col("load") <= number)
+        write_table(txns.join(known.select("device_id", "device_key"), "device_id")
+                    .select("txn_id", "device_key", month_start("txn_at").alias("txn_month")),
+                    f"{keyed}/load={number}", ["txn_month"], ["txn_id"])
+        finish_load(spark, log, number, first.date().replace(day=1))
+    return known.drop("load")
 
 
 BANK_DEVICE_DIMENSION_SQL = """WITH d AS (
@@ -378,11 +385,13 @@ BANK_DEVICE_DIMENSION_SQL = """WITH d AS (
 SELECT row_number() OVER (ORDER BY first_month, device_id) AS device_key, device_id, first_month FROM d"""
 
 
+MONEY = T.DecimalType(30, 2)
 STATEMENT = T.StructType([
-    T.StructField("account_id", T.LongType()),
-    *[T.StructField(c, T.DecimalType(30, 2))
-      for c in ("opening_balance", "money_in", "money_out", "closing_balance")],
-    T.StructField("month", T.DateType())])
+    T.StructField("account_id", T.LongType()), T.StructField("month", T.DateType()),
+    *[T.StructField(c, MONEY) for c in ("opening_balance", "money_in", "money_out", "closing_balance")],
+    T.StructField("load", T.LongType())])
+LOADED_TXN = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("txn_month", T.DateType()),
+                           T.StructField("load", T.LongType())])
 
 
 def account_movements(txns: DataFrame) -> DataFrame:
@@ -402,31 +411,37 @@ def account_movements(txns: DataFrame) -> DataFrame:
 
 
 def account_monthly_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each month's account statements to the stored ones: opening balance, money in and out, closing balance.
+    """Append account statements to the stored ones: opening balance, money in and out, closing balance.
 
-    A month is one partition that a rerun replaces, so appending it again doubles
-    nothing.  The balances that a month leaves are stored with it for the next one.
+    With ``out_dir`` a run continues from what earlier runs stored there, so next
+    month's transactions alone are enough.  Transactions that are stored already change
+    nothing; late ones of an earlier month are added to it and carried through the
+    balances after it.
     """
     out = out_dir or fresh_dir(spark, "statements")
-    txns = load(spark, data_dir, "bank_txns")
+    log, statements, loaded, moved = (f"{out}/{name}" for name in ("statement_loads", "statements", "loaded_txns", "movements"))
+    loads = finished_loads(spark, log)
+    number = next_number(loads)
+    old = stored(spark, statements, STATEMENT).where(in_force(loads))
+    txns = unseen(load(spark, data_dir, "bank_txns").where(F.col("status") == TXN_SUCCESS),
+                  stored(spark, loaded, LOADED_TXN).where(F.col("load") < number), "txn_id", "txn_at", "txn_month")
     movements = account_movements(txns)
-    schema = T.StructType(sorted(movements.schema, key=lambda field: field.name == "month"))
-    write_table(movements, f"{out}/movements", ["month"])
-    movements = read_table(spark, f"{out}/movements", schema)
-    balances = spark.createDataFrame([], "account_id long, balance decimal(30,2)")
-    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(30,2)")
-    for month in _months(txns):
-        rows = (movements.where(F.col("month") == F.lit(month)).join(balances, "account_id", "full")
-                .select("account_id", money("balance").alias("opening_balance"), "money_in", "money_out",
-                        (money("balance") + money("money_in") - money("money_out"))
-                        .cast("decimal(30,2)").alias("closing_balance")))
-        stored = read_table(spark, replace_partition(rows, f"{out}/balances", "month", str(month), ["account_id"]),
-                            rows.schema)
-        replace_partition(stored.where("money_in IS NOT NULL"), f"{out}/statements", "month", str(month),
-                          ["account_id"])
-        balances = stored.select("account_id", F.col("closing_balance").alias("balance"))
-    return read_table(spark, f"{out}/statements", STATEMENT).select(
-        "account_id", "month", "opening_balance", "money_in", "money_out", "closing_balance")
+    write_table(movements, f"{moved}/load={number}")
+    movements = read_table(spark, f"{moved}/load={number}", movements.schema)
+    first = movements.agg(F.min("month")).first()[0]
+    if first is not None:
+        write_table(txns.select("txn_id", month_start("txn_at").alias("txn_month")), f"{loaded}/load={number}", ["txn_month"], ["txn_id"])
+        before = old.where(F.col("month") < F.lit(first)).groupBy("account_id").agg(F.max_by("closing_balance", "month").alias("balance"))
+        months = (old.where(F.col("month") >= F.lit(first)).select(*movements.columns).unionByName(movements)
+                  .groupBy("account_id", "month").agg(*[F.sum(c).cast(MONEY).alias(c) for c in ("money_in", "money_out")]))
+        change = F.col("money_in") - F.col("money_out")
+        closing = F.coalesce("balance", F.lit(0)) + F.sum(change).over(Window.partitionBy("account_id").orderBy("month"))
+        write_table(months.join(before, "account_id", "left").select(
+            "account_id", "month", (closing - change).cast(MONEY).alias("opening_balance"), "money_in", "money_out",
+            closing.cast(MONEY).alias("closing_balance")), f"{statements}/load={number}", ["month"], ["account_id"])
+        finish_load(spark, log, number, first)
+        loads.append((number, first))
+    return stored(spark, statements, STATEMENT).where(in_force(loads)).drop("load")
 
 
 ACCOUNT_MONTHLY_STATEMENT_SQL = """WITH m AS (
