@@ -26,6 +26,7 @@ from branchlytics.sources.tables import load
 
 AS_OF = "2026-10-01 00:00:00"
 HIGH_ALERT = "TINGGI"
+MONEY = T.DecimalType(30, 2)
 
 
 def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +344,56 @@ SELECT loan_id, customer_id, coalesce(due_amount, 0) AS due_amount, paid AS paid
 FROM l LEFT JOIN s USING (loan_id)"""
 
 
+def loan_payment_allocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match the payments of each loan to the instalments that they settle, oldest instalment first.
+
+    Payments in order cover stretches of the money paid so far, and equal instalments
+    cover stretches of the money owed.  Which instalments a payment touches follows from
+    its two ends, so nothing is joined.  Reversals are taken off the end.  Money beyond
+    the last instalment goes to ``money_left_over`` under ``out_dir``.
+    """
+    principal, interest = instalment_parts("principal", "tenor_months", "monthly_rate")
+    each = F.greatest(F.coalesce(principal + interest, F.lit(0)), F.lit(0)).cast("decimal(21,2)")
+    count = F.greatest(F.coalesce("tenor_months", F.lit(0)), F.lit(0))
+    terms = ["loan_id", "start_date", "each", "count"]
+    paid = (load(spark, data_dir, "bank_loans").select("loan_id", "start_date", each.alias("each"), count.alias("count"), F.inline("payments"))
+            .where((F.col("status") == TXN_SUCCESS) & F.col("payment_id").isNotNull() & F.col("paid_at").isNotNull() & F.col("amount").isNotNull())
+            .groupBy(*terms, "payment_id").agg(F.sum("amount").cast(MONEY).alias("amount"), F.min("paid_at").alias("paid_at")))
+    loan = Window.partitionBy("loan_id")
+    paid = paid.withColumn("kept", F.sum("amount").over(loan)).where("amount > 0").withColumn(
+        "end", F.sum("amount").over(loan.orderBy("paid_at", "payment_id")))
+    paid = paid.select(*terms, "payment_id", "paid_at", (F.col("end") - F.col("amount")).cast(MONEY).alias("start"),
+                       F.least("end", "kept").cast(MONEY).alias("end")).where("start < end")
+    owed = (F.col("each") * F.col("count")).cast(MONEY)
+    over = paid.where(F.col("end") > owed).select(
+        "loan_id", "payment_id", "paid_at", (F.col("end") - F.greatest(F.col("start"), owed)).cast(MONEY).alias("amount"))
+    write_table(over, f"{out_dir or fresh_dir(spark, 'loan-payments')}/money_left_over")
+    # a quotient may be rounded up to the next whole number, so one instalment more is looked at on that side
+    first = F.greatest(F.floor(F.col("start") / F.col("each")), F.lit(1)).cast("int")
+    last = F.least(F.floor(F.col("end") / F.col("each")) + 1, F.col("count")).cast("int")
+    number = F.col("instalment")
+    part = F.least(F.col("end"), F.col("each") * number) - F.greatest(F.col("start"), F.col("each") * (number - 1))
+    settled = paid.where((F.col("each") > 0) & (F.col("start") < owed)).withColumn("instalment", F.explode(F.sequence(first, last)))
+    return settled.select("loan_id", "instalment", "payment_id", F.add_months("start_date", number).alias("due_date"), "paid_at",
+                          part.cast(MONEY).alias("amount")).where("amount > 0")
+
+
+LOAN_PAYMENT_ALLOCATION_SQL = """WITH l AS (SELECT loan_id, start_date, tenor_months, payments,
+    CAST(round(CAST(principal AS DECIMAL(28,10)) / nullif(tenor_months, 0), 2) AS DECIMAL(20,2)) + round(principal * monthly_rate, 2) AS each_month
+  FROM bank_loans),
+i AS (SELECT loan_id, CAST(k AS INTEGER) AS instalment, CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) AS due_date,
+             round(each_month * (k - 1), 2) AS low, round(each_month * k, 2) AS high
+      FROM (SELECT *, unnest(range(1, tenor_months + 1)) AS k FROM l)),
+p AS (SELECT loan_id, p.payment_id AS payment_id, min(p.paid_at) AS paid_at, sum(p.amount) AS amount
+      FROM (SELECT loan_id, unnest(payments) AS p FROM l)
+      WHERE p.status = 'BERHASIL' AND p.payment_id IS NOT NULL AND p.paid_at IS NOT NULL AND p.amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(amount) OVER (PARTITION BY loan_id) AS kept FROM p),
+c AS (SELECT *, sum(amount) OVER (PARTITION BY loan_id ORDER BY paid_at, payment_id) AS total FROM r WHERE amount > 0)
+SELECT loan_id, instalment, payment_id, due_date, paid_at,
+       least(total, kept, high) - greatest(total - amount, low) AS amount
+FROM c JOIN i USING (loan_id) WHERE least(total, kept, high) > greatest(total - amount, low)"""
+
+
 # Devices and statements that grow with each load ------------------------------------------
 DEVICE = T.StructType([T.StructField("device_key", T.LongType()), T.StructField("device_id", T.StringType()),
                        T.StructField("first_month", T.DateType()), T.StructField("load", T.LongType())])
@@ -385,7 +436,6 @@ BANK_DEVICE_DIMENSION_SQL = """WITH d AS (
 SELECT row_number() OVER (ORDER BY first_month, device_id) AS device_key, device_id, first_month FROM d"""
 
 
-MONEY = T.DecimalType(30, 2)
 STATEMENT = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("month", T.DateType()),
     *[T.StructField(c, MONEY) for c in ("opening_balance", "money_in", "money_out", "closing_balance")],

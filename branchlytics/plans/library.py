@@ -7,8 +7,9 @@ carries the DuckDB statement that states the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchlytics.functions.expressions import (
     PAYMENT_SUCCESS, month_start, pct, shift_months, sql_pct, sql_round_ratio,
@@ -18,7 +19,9 @@ from branchlytics.operators.cohorts import cohort_retention
 from branchlytics.operators.ranking import keep_best, top_dense_ranks, top_k_keys
 from branchlytics.operators.trends import (
     fill_spine, month_bounds, month_spine, with_growth, with_trailing_mean)
-from branchlytics.sources.tables import load
+from branchlytics.session import fresh_dir
+from branchlytics.sources.sinks import read_table, replace_partitions, write_for_lookups
+from branchlytics.sources.tables import SCHEMAS, load
 
 AS_OF = "2026-10-01 00:00:00"
 LOAN_DAYS = 14
@@ -550,3 +553,87 @@ FROM loans l LEFT JOIN copies c ON c.copy_id = l.copy_id
 WHERE l.status = 'dipinjam' AND l.returned_at IS NULL
   AND l.loan_at + INTERVAL 14 DAY < TIMESTAMP '{AS_OF}'
 ORDER BY l.loan_id"""
+
+
+# Borrowers over any range of months --------------------------------------------------------
+MONTH_BORROWERS = T.StructType([
+    T.StructField("branch_id", T.IntegerType()), T.StructField("bucket", T.LongType()),
+    T.StructField("members", T.BinaryType()), T.StructField("month", T.DateType())])
+
+
+def store_month_borrowers(loans: DataFrame, path: str) -> None:
+    """Store who borrowed at each branch in each month, as bitmaps of member ids.
+
+    ``loans`` hold ``branch_id``, ``loan_at`` and ``member_id``.  A month is one partition,
+    so months can be added or stored again one at a time.
+    """
+    members = (loans.where("member_id IS NOT NULL")
+               .groupBy("branch_id", month_start("loan_at").alias("month"), F.bitmap_bucket_number("member_id").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("member_id")).alias("members")))
+    replace_partitions(members, path, ["month"], ["branch_id", "bucket"])
+
+
+def period_borrowers(stored_months: DataFrame) -> DataFrame:
+    """Exact distinct borrowers of each branch for every range between two of its months.
+
+    For each first month the bitmaps of the months after it are merged one by one; what
+    a month adds to the merged bitmap are the members not seen in the range before.
+    """
+    starts = stored_months.select("branch_id", F.col("month").alias("first_month")).distinct()
+    ranges = stored_months.join(starts, "branch_id").where("first_month <= month")
+    months = Window.partitionBy("branch_id", "first_month", "bucket").orderBy("month")
+    seen = F.bitmap_count(F.bitmap_or_agg("members").over(months.rowsBetween(Window.unboundedPreceding, 0)))
+    added = (ranges.select("branch_id", "first_month", "bucket", "month", seen.alias("seen"))
+             .withColumn("new", F.col("seen") - F.coalesce(F.lag("seen").over(months), F.lit(0)))
+             .groupBy("branch_id", "first_month", F.col("month").alias("last_month")).agg(F.sum("new").alias("new")))
+    so_far = Window.partitionBy("branch_id", "first_month").orderBy("last_month")
+    return added.select("branch_id", "first_month", "last_month", F.sum("new").over(so_far).alias("borrowers"))
+
+
+def branch_period_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct borrowers of each branch over any range of months, answered from stored monthly bitmaps."""
+    path = f"{out_dir or fresh_dir(spark, 'borrowers')}/month_borrowers"
+    store_month_borrowers(loans_on_copies(spark, data_dir, "loan_at", "member_id"), path)
+    return period_borrowers(read_table(spark, path, MONTH_BORROWERS))
+
+
+BRANCH_PERIOD_BORROWERS_SQL = """WITH l AS (SELECT branch_id, CAST(date_trunc('month', loan_at) AS DATE) AS month, member_id
+           FROM loans JOIN copies USING (copy_id)),
+m AS (SELECT DISTINCT branch_id, month FROM l)
+SELECT a.branch_id, a.month AS first_month, b.month AS last_month, count(DISTINCT member_id) AS borrowers
+FROM m a JOIN m b ON a.branch_id = b.branch_id AND a.month <= b.month
+JOIN l ON l.branch_id = a.branch_id AND l.month BETWEEN a.month AND b.month GROUP BY 1, 2, 3"""
+
+
+# Loans stored for lookups -------------------------------------------------------------------
+LOOKUP_LOANS = T.StructType([*SCHEMAS["loans"], T.StructField("loan_day", T.DateType())])
+
+
+def loan_lookup_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, least_files: int = 64,
+                      file_rows: int = 1_000_000) -> DataFrame:
+    """Store the loans so that looking up one day, one member or one copy reads a small share of them.
+
+    Use :func:`find_loans` on the ``loans`` folder under ``out_dir``.  Any reader that
+    filters on ``member_id``, ``copy_id`` or the stored ``loan_day`` benefits as well.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'loan-lookups')}/loans"
+    # Parquet statistics are used for dates, but not for times without a zone
+    loans = load(spark, data_dir, "loans").withColumn("loan_day", F.to_date("loan_at"))
+    columns = {"loan_day": F.unix_date("loan_day"), "member_id": F.col("member_id"), "copy_id": F.col("copy_id")}
+    write_for_lookups(loans, path, columns, ["member_id", "copy_id"], max(least_files, loans.count() // file_rows))
+    return find_loans(spark, path)
+
+
+def find_loans(spark: SparkSession, path: str, day: str | None = None, member_id: int | None = None,
+               copy_id: int | None = None) -> DataFrame:
+    """Loans in a lookup table, all or those of a day (``YYYY-MM-DD``), a member or a copy."""
+    loans = read_table(spark, path, LOOKUP_LOANS)
+    if day is not None:
+        loans = loans.where(F.col("loan_day") == F.lit(day).cast("date"))
+    for name, value in (("member_id", member_id), ("copy_id", copy_id)):
+        if value is not None:
+            loans = loans.where(F.col(name) == value)
+    return loans.drop("loan_day")
+
+
+LOAN_LOOKUP_TABLE_SQL = "SELECT * FROM loans"

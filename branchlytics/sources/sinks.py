@@ -7,10 +7,11 @@ the lineage of long plans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -60,6 +61,36 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], so
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
+def interleaved(df: DataFrame, columns: Mapping[str, Column], bits: int = 5) -> Column:
+    """A sort key in which rows near each other are near in every one of the columns.
+
+    Each column is cut at its quantiles into ``2 ** bits`` ranges of about equal size, and
+    the bits of the range numbers take turns.
+    """
+    ranges = 1 << bits
+    values = df.select(*[c.cast("double").alias(name) for name, c in columns.items()])
+    cuts = values.approxQuantile(list(columns), [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    key = F.lit(0)
+    for place, (value, limits) in enumerate(zip(columns.values(), cuts)):
+        number = sum((F.coalesce(value > limit, F.lit(False)).cast("int") for limit in sorted(set(limits))), F.lit(0))
+        for bit in range(bits):
+            key = key + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(columns) + place)
+    return key
+
+
+def write_for_lookups(df: DataFrame, path: str, columns: Mapping[str, Column], exact: Sequence[str], files: int) -> None:
+    """Write a table in which a filter on any one of ``columns`` skips most files.
+
+    Rows are laid out by :func:`interleaved`, so every file covers a narrow range of each
+    column.  For the columns in ``exact``, which are looked up by value, Bloom filters
+    also tell the files within range that lack the value.
+    """
+    writer = df.repartitionByRange(files, interleaved(df, columns)).sortWithinPartitions(*columns).write.mode("overwrite")
+    for name in exact:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; with ``schema``, just its columns, also if no row was ever written."""
     if schema is None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from branchlytics.plans import bank, quality, ride_analytics, supply, university
+from branchlytics.plans import bank, library, quality, ride_analytics, supply, university
 from compare import assert_same
 
 CASES = [
@@ -16,6 +16,12 @@ CASES = [
     (ride_analytics.rider_service_zone, ride_analytics.RIDER_SERVICE_ZONE_SQL),
     (quality.required_column_check, quality.REQUIRED_COLUMN_CHECK_SQL),
     (quality.decimal_bounds_check, quality.DECIMAL_BOUNDS_CHECK_SQL),
+    (university.student_transcript, university.STUDENT_TRANSCRIPT_SQL),
+    (supply.material_supply_plan, supply.MATERIAL_SUPPLY_PLAN_SQL),
+    (supply.production_material_cost, supply.PRODUCTION_MATERIAL_COST_SQL),
+    (bank.loan_payment_allocation, bank.LOAN_PAYMENT_ALLOCATION_SQL),
+    (library.branch_period_borrowers, library.BRANCH_PERIOD_BORROWERS_SQL),
+    (library.loan_lookup_table, library.LOAN_LOOKUP_TABLE_SQL),
 ]
 
 
