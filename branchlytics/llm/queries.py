@@ -19,7 +19,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document in passages of 400 bytes that occur more than once."""
-    return repeats.remove_repeats(_table(spark, data_dir, "documents"), keep_text=False).drop("kept_text")
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), keep_text=True)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
