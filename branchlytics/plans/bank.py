@@ -14,6 +14,7 @@ from branchlytics.functions.expressions import (
     TXN_SUCCESS, month_start, pct, shift_months, sql_pct, sql_round_ratio, ts_literal)
 from branchlytics.operators.intervals import distinct_items_in_window
 from branchlytics.operators.ranking import top_dense_ranks
+from branchlytics.operators.reach import earliest_arrivals, with_depth
 from branchlytics.operators.trends import (
     fill_spine, month_bounds, month_spine, with_growth_scaled)
 from branchlytics.operators.maintenance import new_keys
@@ -506,3 +507,38 @@ s AS (SELECT account_id, CAST(date_trunc('month', txn_at) AS DATE) AS month, sum
 SELECT account_id, month, sum(i - o) OVER w - (i - o) AS opening_balance, i AS money_in, o AS money_out,
        sum(i - o) OVER w AS closing_balance
 FROM s WINDOW w AS (PARTITION BY account_id ORDER BY month)"""
+
+
+# Where money from high-risk accounts went ----------------------------------------------------
+def fraud_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that money from high-risk accounts can have reached, through any number of transfers.
+
+    An account is reached by a high alert of its own, or by a successful transfer from an
+    account that was reached before.  ``via_txn_id`` leads back to the alert.
+    """
+    txns = load(spark, data_dir, "bank_txns")
+    alerts = txns.where(F.col("alert_level") == HIGH_ALERT).groupBy(F.col("account_id").alias("node")).agg(F.min("txn_at").alias("at"))
+    transfers = txns.where((F.col("txn_type") == "transfer") & (F.col("status") == TXN_SUCCESS) & F.col("counterparty_account_id").isNotNull()).select(
+        F.col("account_id").alias("source"), F.col("counterparty_account_id").alias("target"), F.col("txn_at").alias("at"), "txn_id")
+    reached = earliest_arrivals(alerts, transfers)
+    # the transfer behind each arrival: at that very time, from an account reached before
+    before = reached.select(F.col("node").alias("source"), F.col("at").alias("since"))
+    via = (transfers.withColumnRenamed("target", "node").join(reached, ["node", "at"]).join(before, "source").where("since < at")
+           .groupBy("node").agg(F.min(F.struct("txn_id", "source")).alias("via")))
+    own = alerts.select("node", F.col("at").alias("alert_at"))
+    trail = reached.join(own, "node", "left").join(via, "node", "left").withColumn(
+        "via", F.when(F.col("alert_at").isNull() | (F.col("alert_at") > F.col("at")), F.col("via")))
+    found = with_depth(trail.select("node", F.col("via.source").alias("parent"), "at", F.col("via.txn_id").alias("via_txn_id")))
+    return found.select(F.col("node").alias("account_id"), F.col("at").alias("reached_at"), "via_txn_id", "steps")
+
+
+FRAUD_MONEY_TRAIL_SQL = """WITH RECURSIVE t AS (
+  SELECT txn_id, account_id AS a, counterparty_account_id AS b, txn_at FROM bank_txns
+  WHERE txn_type = 'transfer' AND status = 'BERHASIL' AND counterparty_account_id IS NOT NULL),
+own AS (SELECT account_id AS a, min(txn_at) AS since FROM bank_txns WHERE alert_level = 'TINGGI' GROUP BY 1),
+r(a, since) AS (SELECT a, since FROM own UNION SELECT t.b, t.txn_at FROM r JOIN t ON t.a = r.a AND t.txn_at > r.since),
+e AS (SELECT a, min(since) AS since FROM r GROUP BY 1),
+v AS (SELECT t.b AS a, min(txn_id) AS txn_id, arg_min(t.a, txn_id) AS parent FROM t JOIN e ON e.a = t.b AND e.since = t.txn_at
+      JOIN e p ON p.a = t.a AND p.since < t.txn_at LEFT JOIN own ON own.a = t.b AND own.since = t.txn_at WHERE own.a IS NULL GROUP BY 1),
+d(a, steps) AS (SELECT e.a, 0 FROM e LEFT JOIN v USING (a) WHERE v.a IS NULL UNION ALL SELECT v.a, d.steps + 1 FROM d JOIN v ON v.parent = d.a)
+SELECT e.a AS account_id, e.since AS reached_at, v.txn_id AS via_txn_id, d.steps FROM e JOIN d ON d.a = e.a LEFT JOIN v ON v.a = e.a"""

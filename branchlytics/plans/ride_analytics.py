@@ -7,11 +7,13 @@ checkpoint root (or a folder the caller names) and return it read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchlytics.functions.expressions import (
-    CANCELLED, COMPLETED, UNDER_WAY, month_start, pct, round_ratio, sql_pct, sql_round_ratio)
+    CANCELLED, COMPLETED, UNDER_WAY, hour_start, month_start, pct, round_ratio, sql_pct, sql_round_ratio, ts_literal)
 from branchlytics.functions.text import canonical
 from branchlytics.operators.cohorts import cohort_retention
 from branchlytics.operators.current import current_trips
@@ -613,3 +615,60 @@ r AS (SELECT rider_id, CASE WHEN home_zone_id IN (SELECT zone_id FROM zones) THE
   CASE WHEN home_zone_id IN (SELECT zone_id FROM zones) THEN 'home' WHEN zone IS NOT NULL THEN 'first_trip' ELSE 'none' END AS zone_source
   FROM riders LEFT JOIN first USING (rider_id))
 SELECT rider_id, r.zone_id, zone_name, region_name, zone_source FROM r LEFT JOIN zones z ON z.zone_id = r.zone_id"""
+
+
+# Demand forecast ------------------------------------------------------------------------------
+FORECAST_DAYS, LEARNED_DAYS = 7, 28
+TRUST_DAYS = (0, 7, 28, 112, 448)  # how many days of its own a zone's hour needs to outweigh the general pattern
+
+
+def _hourly_pattern(trips: DataFrame, zones: DataFrame, until: str) -> DataFrame:
+    """Per zone and hour of day the trips in the days before ``until``, and those that the general pattern expects.
+
+    The general pattern spreads a zone's trips over the day as all zones together do.
+    """
+    end = F.lit(until).cast("date")
+    day = F.to_date("ordered_at")
+    counts = (trips.where((day < end) & (day >= F.date_sub(end, LEARNED_DAYS)))
+              .groupBy(F.col("pickup_zone_id").alias("zone_id"), F.hour("ordered_at").alias("hour")).agg(F.count("*").alias("trips")))
+    hours = zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    cells = hours.join(counts, ["zone_id", "hour"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)))
+    by_zone, by_hour = Window.partitionBy("zone_id"), Window.partitionBy("hour")
+    total = cells.agg(F.sum("trips").alias("all_trips"))
+    return cells.withColumns({"in_zone": F.sum("trips").over(by_zone), "in_hour": F.sum("trips").over(by_hour)}).crossJoin(total).select(
+        "zone_id", "hour", "trips", F.coalesce(F.try_divide(F.col("in_zone") * F.col("in_hour"), F.col("all_trips")), F.lit(0.0)).alias("expected"))
+
+
+def _per_day(trust: int) -> Column:
+    """Trips a day: what the zone's own hours show, and the general pattern as if seen for ``trust`` days."""
+    return (F.col("trips") + F.col("expected") * (trust / LEARNED_DAYS)) / (LEARNED_DAYS + trust)
+
+
+def zone_hour_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2026-09-24") -> DataFrame:
+    """Forecast the trips per pickup zone and hour for the week from ``start``, and set them against what happened.
+
+    Only rows that had arrived before the week are learned from.  How much a zone's own
+    hours count against the general pattern is what would have forecast the last week best.
+    """
+    begin = F.lit(start).cast("date")
+    feed = load(spark, data_dir, "trips")
+    zones = load(spark, data_dir, "zones").select("zone_id")
+    columns = ["trip_id", "pickup_zone_id", "ordered_at"]
+    known = current_trips(feed.where(F.col("ingested_at") < ts_literal(f"{start} 00:00:00")), columns)
+    by_hour = lambda trips, first: (
+        trips.where((F.to_date("ordered_at") >= first) & (F.to_date("ordered_at") < F.date_add(first, FORECAST_DAYS)))
+        .groupBy(F.col("pickup_zone_id").alias("zone_id"), hour_start("ordered_at").alias("hour_start")).agg(F.count("*").alias("actual_trips")))
+    week = lambda first: zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1))).alias("day")).select(
+        "zone_id", F.date_add(first, F.col("day")).alias("day"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).withColumn(
+        "hour_start", F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), F.lit(0), F.lit(0)))
+
+    def compared(trips: DataFrame, learned: DataFrame, first: str) -> DataFrame:
+        day = F.lit(first).cast("date")
+        return (week(day).join(_hourly_pattern(learned, zones, first), ["zone_id", "hour"])
+                .join(by_hour(trips, day), ["zone_id", "hour_start"], "left").withColumn("actual_trips", F.coalesce("actual_trips", F.lit(0))))
+
+    last_week = str(dt.date.fromisoformat(start) - dt.timedelta(days=FORECAST_DAYS))
+    errors = compared(known, known, last_week).agg(*[F.sum((_per_day(t) - F.col("actual_trips")) ** 2) for t in TRUST_DAYS]).first()
+    trust = min(zip([e or 0 for e in errors], TRUST_DAYS))[1]
+    return compared(current_trips(feed, columns), known, start).select(
+        "zone_id", "hour_start", _per_day(trust).alias("forecast_trips"), "actual_trips")

@@ -134,3 +134,29 @@ def test_deep_pages_use_the_distributed_sequence(spark, sf_small):
     cols = ["position", "trip_id", "ordered_at"]
     assert sorted(map(tuple, shallow.select(cols).collect())) == \
         sorted(map(tuple, deep.select(cols).collect()))
+
+
+def test_forecast_learns_only_from_what_had_arrived(spark, tmp_path):
+    """Trips made up for the test: two an hour at one zone in the mornings, and a busy day that arrives too late."""
+    import datetime as dt
+    from branchlytics.sources.tables import SCHEMAS
+    day, rows = dt.datetime(2026, 8, 1), []
+
+    def trip(zone, at, arrived):
+        rows.append((len(rows), 1, None, None, zone, 1, at, None, None, None, None, None, "selesai", None, at, arrived))
+
+    for number in range(61):
+        for hour in (8, 9):
+            at = day + dt.timedelta(days=number, hours=hour)
+            trip(1, at, at)
+            trip(1, at, at)
+    late = dt.datetime(2026, 9, 20, 15)
+    for _ in range(500):
+        trip(2, late, dt.datetime(2026, 9, 25))
+    spark.createDataFrame(rows, SCHEMAS["trips"]).write.parquet(f"{tmp_path}/trips.parquet")
+    zones = [(z, "z", 1, "r", "p", False) for z in (1, 2)]
+    spark.createDataFrame(zones, SCHEMAS["zones"]).write.parquet(f"{tmp_path}/zones.parquet")
+    found = A.zone_hour_demand_forecast(spark, str(tmp_path)).collect()
+    assert len(found) == 2 * 168 and all(r.forecast_trips == 0 for r in found if r.zone_id == 2)
+    mornings = [r for r in found if r.zone_id == 1 and r.hour_start.hour in (8, 9)]
+    assert all(abs(r.forecast_trips - 2) < 1e-9 for r in mornings) and sum(r.actual_trips for r in mornings) == 2 * 2 * 7
