@@ -40,6 +40,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEXTS = HEADINGS | {"p", "li", "dt", "dd", "tr", "pre", "blockquote", "caption", "figcaption", "address"}
 LISTS = {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "figure"}
 # Elements that are never part of an article, and words in classes, ids and roles that hint at it.
+# A paragraph of an article or a part of a sentence goes only if it says that it is an advert.
 APART = {"nav", "footer", "aside", "button", "dialog", "menu", "head"}
 APART_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner", "cookie",
                "cookies", "consent", "notice", "notices", "alert", "newsletter", "subscribe", "subscription", "signup", "login",
@@ -47,6 +48,7 @@ APART_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "footer", "header", "masthead", "comment", "comments", "respond", "reply", "replies", "disqus", "discussion",
                "related", "recommended", "share", "sharing", "social", "popup", "modal", "overlay", "widget", "toolbar", "search",
                "contentinfo", "complementary", "form"}
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored"}
 LAYOUT = re.compile(r"(?<![\w-])(?:has|with|without|no)[-_][\w-]+")  # says what stands beside an element, not what it is
 # An opening element that ends an open one of the same group, up to the next container.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -107,7 +109,8 @@ def parse(page: str) -> tuple[list[tuple], list[tuple[int, int, str]]]:
         given = [m[1] for m in NAMES.finditer(found[3])] if found[3] else []
         names = sorted({w.lower() for g in given for w in re.findall(r"[A-Za-z]+", g)})
         _, _, path, apart, _, article = elements[stack[-1]]
-        named = tag == "form" or tag not in ("html", "body", "main") and not APART_NAMES.isdisjoint(names) and not APART_NAMES.isdisjoint(
+        hints = ADVERT_NAMES if tag in INLINE or article and tag in TEXTS else APART_NAMES
+        named = tag == "form" or tag not in ("html", "body", "main") and not hints.isdisjoint(names) and not hints.isdisjoint(
             w.lower() for g in given for w in re.findall(r"[A-Za-z]+", LAYOUT.sub("", g)))
         if named and tag in INLINE:
             hidden = len(words)  # dropped when the element ends, without breaking the block around it
@@ -161,13 +164,15 @@ def article(page: str, low: set[str]) -> list[str]:
                 plain += direct[i]
         found = [b for b in found if mark[b[0]] in stays]
 
-    # what stands beside an article isn't part of it, unless the articles are mere teasers of other pages
+    # what stands beside an article isn't part of it, unless the articles are mere teasers of other pages:
+    # little text in several of them, or in one while the page's title stands elsewhere
     parts: dict[int, int] = {}
+    titled = {elements[inner][5] for inner, owner, _ in found if elements[owner][1] == "h1"}
     for (inner, _, _), size in zip(found, new(found)):
         parts[elements[inner][5]] = parts.get(elements[inner][5], 0) + size
     beside = parts.pop(0, 0)
     if parts:
-        teasers = beside > 2 * max(parts.values())
+        teasers = beside > 2 * max(parts.values()) and (titled == {0} or len(parts) > 1 and not titled)
         found = [b for b in found if (elements[b[0]][5] == 0) == teasers]
     if not low:
         return [text for _, _, text in found]

@@ -325,3 +325,20 @@ def test_names_in_the_markup_never_remove_the_article(spark):
               f"<div class='story'>{story}</div>" + "<article class='card'><p>Another story</p></article>" * 4,
               f"<article>{story}</article><div id='comments'><p>{prose(6, 90)}</p><p>{prose(7, 90)}</p></div>"]
     assert _texts(spark, bodies) == [f"Title\n\n{text}"] * len(bodies)
+
+
+def test_a_short_article_isnt_lost_to_what_stands_beside_it(spark):
+    comments = f"<div><p>{prose(8, 150)}</p><p>{prose(9, 150)}</p></div>"
+    bodies = [f"<article><h1>Title</h1><p>Short story.</p></article>{comments}", f"<article><p>Short story.</p></article>{comments}",
+              '<article><p>Rain came.</p><p class="alert">The storm alert ends at noon.</p><p class="ad">Buy boots</p></article>',
+              '<div><p>Rain <span class="promo">came down</span> all <b class="ad">buy</b> night.</p></div>']
+    assert _texts(spark, bodies) == ["Title\n\nShort story.", "Short story.", "Rain came.\n\nThe storm alert ends at noon.", "Rain came down all night."]
+
+
+def test_main_text_of_odd_tables(spark):
+    kind = "page_id long, url string, html string, low string, text int, host string"  # the last three clash
+    assert pages.main_text(spark.createDataFrame([], kind)).count() == 0
+    rows = [(1, "http://a.example", "<p>one</p>", "x", 1, "y")] * 2 + [(None, None, None, None, None, None)]
+    found = pages.main_text(spark.createDataFrame(rows, kind))
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame(
+        [(1, "http://a.example", "one")] * 2 + [(None, None, "")], "page_id long, url string, text string").collect()))
