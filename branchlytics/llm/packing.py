@@ -21,8 +21,8 @@ from branchlytics.llm.common import saved
 
 # How the vocabulary's text is split before merging; published with the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-NEARLY_FULL = 0.995
-TASK_ITEMS = 250_000
+NEARLY_FULL = 0.999
+TASK_ITEMS = 250_000  # pieces or open sequences that one task packs at a time
 PLACES = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, fill long"
 
 
@@ -131,16 +131,16 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
     done, left, level = [pieces.where(F.col("length") == capacity)], pieces.where(F.col("length") < capacity), 1
     items = left.count()
     while items:
+        # the first round takes rows where they lie; later ones bring a sequence's rows together in fewer tasks
         tasks = math.ceil(items / task_items)
-        # the first round takes rows as they come; later ones need a sequence's rows together
-        dealt = left.repartition(tasks) if level == 1 else left.repartition(tasks, "sequence_id")
+        dealt = left if level == 1 else left.repartition(tasks, "sequence_id")
         packed = saved(dealt.mapInArrow(_pack(capacity, level, task_items), schema), f"packed-{level}")
-        if tasks == 1:
+        if tasks == 1 and level > 1:
             done.append(packed)
             break
         full = F.col("fill") >= NEARLY_FULL * capacity
         open_ = packed.where(~full & (F.col("offset") == 0)).count()  # one row of each sequence
-        if open_ > 0.99 * items:
+        if level > 1 and open_ > 0.99 * items:
             done.append(packed)
             break
         done.append(packed.where(full))
