@@ -24,6 +24,7 @@ from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key
 
 GRAM = 32
 PART = 16
+COMMON = 1000  # a digit is common if more than one in so many blocks has it
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -155,10 +156,14 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_column: str = "doc_id",
     blocks = blocks.withColumn("alone", F.lit(True))
     repeated = []
     for step in (PART, 1, 0):
-        digits = (blocks.groupBy("digit").agg(F.count("*").alias("size"), F.min("content").alias("low"),
-                                              F.max("content").alias("high"))
-                  .where("size > 1").select("digit", (F.col("low") != F.col("high")).alias("mixed")))
-        met = saved(blocks.join(digits, "digit"), "repeated-digits")
+        digits = saved(blocks.groupBy("digit").agg(F.count("*").alias("size"), F.min("content").alias("low"),
+                                                    F.max("content").alias("high"))
+                       .where("size > 1").select("digit", "size", (F.col("low") != F.col("high")).alias("mixed")), "digits")
+        # blocks of a common digit stay where they are; fewer than COMMON digits can be common, so those are sent around
+        common = F.col("size") * COMMON > blocks.count()
+        hot, others = digits.where(common).drop("size"), digits.where(~common).drop("size")
+        met = saved(blocks.join(F.broadcast(hot), "digit").unionByName(
+            blocks.join(F.broadcast(hot.select("digit")), "digit", "left_anti").join(others, "digit")), "repeated-digits")
         kinds = saved(met.where("mixed").groupBy("digit", "content").agg(
             ((F.count("*") == 1) & F.min("alone")).alias("alone"),
             F.min(F.struct("key", "home", "start", "windows")).alias("at")), "block-kinds")
