@@ -11,11 +11,11 @@ from branchlytics.llm import negatives
 VECTORS = "vec_id long, embedding array<double>, label int, rank string, score string"
 
 
-def plain(rows, positives=3, k=4, least=80):
+def plain(rows, positives=3, k=4, least=80, every=5):
     rows = [(i, label, [math.floor(256 * x) for x in v]) for i, v, label in rows
             if label is not None and v and all(x is not None and math.isfinite(x) for x in v)]
     found = []
-    for i in {i for i, *_ in rows if i % 5 == 0}:
+    for i in {i for i, *_ in rows if i % every == 0}:
         label, vector = min((label, v) for n, label, v in rows if n == i)
         scored = sorted((-sum(a * b for a, b in zip(v, vector)), n, other) for n, other, v in rows if len(v) == len(vector))
         for p, positive, _ in [s for s in scored if s[2] == label and s[1] != i][:positives]:
