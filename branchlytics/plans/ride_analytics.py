@@ -435,10 +435,7 @@ def premium_fare_adjustment(spark: SparkSession, data_dir: str,
                             factor: str = PREMIUM_FACTOR) -> DataFrame:
     """Normal fare times ``factor`` for current trips picked up in premium zones."""
     t = trips_now(spark, data_dir, ["trip_id", "pickup_zone_id", "fare_normal"])
-    # The zone table has a fixed size (60 rows) whatever the data volume.
-    premium = F.broadcast(load(spark, data_dir, "zones")
-                          .where(F.col("is_premium")).select(F.col("zone_id")
-                                                             .alias("pickup_zone_id")))
+    premium = load(spark, data_dir, "zones").where("is_premium").select(F.col("zone_id").alias("pickup_zone_id"))
     adjusted = F.round(F.col("fare_normal") * F.lit(factor).cast("decimal(6,4)"), 2)
     return (t.join(premium, "pickup_zone_id", "left_semi")
             .select("trip_id", "fare_normal", adjusted.cast("decimal(18,2)").alias("adjusted_fare"))

@@ -30,8 +30,7 @@ def trips_now(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The zone table has a fixed size (60 rows) whatever the data volume.
-    return F.broadcast(load(spark, data_dir, "zones"))
+    return load(spark, data_dir, "zones")
 
 
 # 1 -------------------------------------------------------------------------
