@@ -8,6 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shared_baskets(held: DataFrame, keys: Sequence[str], chunk_items: int = 1000) -> DataFrame:
+    """Number of baskets that hold both items, for all pairs ``item_a`` < ``item_b`` that share one.
+
+    ``held`` has the ``keys`` of a basket and an ``_item`` in it, each once.
+    """
+    # Only baskets above the bound get a chunk count: at most one row per
+    # chunk_items held lines, so the lookup is small and Spark can broadcast it
+    # instead of shuffling a huge basket's lines to one task.
+    big = (held.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+           .where(F.col("_size") > chunk_items)
+           .select(*keys, F.ceil(F.col("_size") / F.lit(chunk_items)).cast("int")
+                   .alias("_chunks")))
+    salted = (held.join(big, keys, "left")
+              .withColumn("_chunks", F.coalesce(F.col("_chunks"), F.lit(1))))
+    left = salted.select(*keys, F.pmod(F.xxhash64("_item"), F.col("_chunks")).cast("int")
+                         .alias("_chunk"), F.col("_item").alias("item_a"))
+    right = salted.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
+                          .alias("_chunk"), F.col("_item").alias("item_b"))
+    return (left.join(right, [*keys, "_chunk"]).where(F.col("item_a") < F.col("item_b"))
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count")))
+
+
 def basket_pairs(lines: DataFrame, basket_cols: Sequence[str], item_col: str,
                  min_count: int = 3, chunk_items: int = 1000) -> DataFrame:
     """All item pairs a < b held together by at least ``min_count`` baskets.
@@ -32,22 +54,7 @@ def basket_pairs(lines: DataFrame, basket_cols: Sequence[str], item_col: str,
     item_counts = held.groupBy("_item").agg(F.count(F.lit(1)).alias("_n_item"))
     frequent = item_counts.where(F.col("_n_item") >= min_count).select("_item")
     kept = held.join(frequent, "_item", "left_semi")
-    # Only baskets above the bound get a chunk count: at most one row per
-    # chunk_items kept lines, so the lookup is small and Spark can broadcast it
-    # instead of shuffling a huge basket's lines to one task.
-    big = (kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-           .where(F.col("_size") > chunk_items)
-           .select(*keys, F.ceil(F.col("_size") / F.lit(chunk_items)).cast("int")
-                   .alias("_chunks")))
-    salted = (kept.join(big, keys, "left")
-              .withColumn("_chunks", F.coalesce(F.col("_chunks"), F.lit(1))))
-    left = salted.select(*keys, F.pmod(F.xxhash64("_item"), F.col("_chunks")).cast("int")
-                         .alias("_chunk"), F.col("_item").alias("item_a"))
-    right = salted.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
-                          .alias("_chunk"), F.col("_item").alias("item_b"))
-    pairs = (left.join(right, [*keys, "_chunk"]).where(F.col("item_a") < F.col("item_b"))
-             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
-             .where(F.col("pair_count") >= min_count))
+    pairs = shared_baskets(kept, keys, chunk_items).where(F.col("pair_count") >= min_count)
     na = item_counts.select(F.col("_item").alias("item_a"), F.col("_n_item").alias("_na"))
     nb = item_counts.select(F.col("_item").alias("item_b"), F.col("_n_item").alias("_nb"))
     n_ab = F.col("pair_count").cast("double")

@@ -11,14 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlytics.session import fresh_dir
-from branchlytics.sources.sinks import read_table
-
-
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
+from branchlytics.sources.sinks import kept
 
 
 def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -27,15 +20,15 @@ def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
     ``starts`` hold node and at; ``links`` lead from ``source`` to ``target`` at a moment
     ``at`` and can be taken by what was at the source strictly before.
     """
-    reached = _kept(starts.groupBy("node").agg(F.min("at").alias("at")), "reached")
+    reached = kept(starts.groupBy("node").agg(F.min("at").alias("at")), "reached")
     changed = reached
     while True:
         begin = changed.select(F.col("node").alias("source"), F.col("at").alias("since"))
         offers = links.join(begin, "source").where("at > since").groupBy(F.col("target").alias("node")).agg(F.min("at").alias("offer"))
-        changed = _kept(offers.join(reached, "node", "left").where("at IS NULL OR offer < at").select("node", F.col("offer").alias("at")), "arrivals")
+        changed = kept(offers.join(reached, "node", "left").where("at IS NULL OR offer < at").select("node", F.col("offer").alias("at")), "arrivals")
         if changed.isEmpty():
             return reached
-        reached = _kept(reached.join(changed, "node", "left_anti").unionByName(changed), "reached")
+        reached = kept(reached.join(changed, "node", "left_anti").unionByName(changed), "reached")
 
 
 def with_depth(parents: DataFrame) -> DataFrame:
@@ -43,11 +36,11 @@ def with_depth(parents: DataFrame) -> DataFrame:
 
     Every round doubles the length of the jumps, so long chains take few rounds.
     """
-    jumps = _kept(parents.select("node", F.col("parent").alias("up"), F.col("parent").isNotNull().cast("int").alias("steps")), "jumps")
+    jumps = kept(parents.select("node", F.col("parent").alias("up"), F.col("parent").isNotNull().cast("int").alias("steps")), "jumps")
     open_ = jumps.where("up IS NOT NULL").count()
     for _ in range(math.ceil(math.log2(open_ + 1)) + 1 if open_ else 0):
         above = jumps.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
-        jumps = _kept(jumps.join(above, "up", "left").select(
+        jumps = kept(jumps.join(above, "up", "left").select(
             "node", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")), "jumps")
         if jumps.where("up IS NOT NULL").isEmpty():
             break

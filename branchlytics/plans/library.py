@@ -17,6 +17,7 @@ from branchlytics.functions.expressions import (
 from branchlytics.operators.baskets import basket_pairs
 from branchlytics.operators.cohorts import cohort_retention
 from branchlytics.operators.ranking import keep_best, top_dense_ranks, top_k_keys
+from branchlytics.operators.recommend import recommend
 from branchlytics.operators.trends import (
     fill_spine, month_bounds, month_spine, with_growth, with_trailing_mean)
 from branchlytics.session import fresh_dir
@@ -637,3 +638,17 @@ def find_loans(spark: SparkSession, path: str, day: str | None = None, member_id
 
 
 LOAN_LOOKUP_TABLE_SQL = "SELECT * FROM loans"
+
+
+# Recommendations ----------------------------------------------------------------------------
+def member_book_recommendations(spark: SparkSession, data_dir: str, learn_until: str = "2026-09-01 00:00:00",
+                                k: int = 10) -> DataFrame:
+    """The ``k`` books each member is most likely to borrow next, by what other borrowers of the same books read.
+
+    Learns from loans before ``learn_until``; later ones only tell whether the member did borrow the book.
+    """
+    loans, cut = loans_on_copies(spark, data_dir, "member_id", "loan_at"), ts_literal(learn_until)
+    later = loans.where(F.col("loan_at") >= cut).select("member_id", "book_id", F.lit(True).alias("later")).distinct()
+    return (recommend(loans.where(F.col("loan_at") < cut), "member_id", "book_id", k)
+            .join(later, ["member_id", "book_id"], "left")
+            .select("member_id", F.col("place").alias("book_rank"), "book_id", F.coalesce("later", F.lit(False)).alias("borrowed_later")))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from branchlytics.session import fresh_dir
+
 
 def _clustered(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]) -> DataFrame:
     """Lay rows out for a partitioned write without putting a whole partition in one task.
@@ -108,6 +110,13 @@ def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, for results used several times."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a report as CSV files with a header line into a new folder."""
     df.write.mode("errorifexists").option("header", True).csv(path)
