@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from branchlytics.llm.common import Fingerprints, slices, word_bounds
 
-LONGEST_PIECE, LONGEST_WORD = 8, 24  # bytes; longer words are scored in stretches
+LONGEST_WORD = 24  # bytes; longer words are scored in stretches, so longer pieces are never used
 
 
 class PieceModel:
@@ -65,7 +65,7 @@ class PieceModel:
         for i in range(1, (length[0] if len(length) else 0) + 1):
             live = int(np.searchsorted(-length, -i, "right"))
             total = np.zeros((live, self.chance.shape[1]))
-            for size in range(1, min(i, LONGEST_PIECE) + 1):
+            for size in range(1, i + 1):
                 piece = self.find(start[:live] + i - size, start[:live] + i)
                 hit = np.flatnonzero(piece < len(self.order))
                 total[hit] += sums[i - size][hit] * self.chance[piece[hit]]
@@ -95,10 +95,10 @@ class PieceModel:
 
 
 def vocabulary(path: str) -> list[bytes]:
-    """Pieces of a public rank file in lower case without white space, up to ``LONGEST_PIECE`` bytes."""
+    """Pieces of a public rank file in lower case without white space, up to ``LONGEST_WORD`` bytes."""
     with open(path, "rb") as f:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in f}
-    return sorted({p for p in pieces if 0 < len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    return sorted({p for p in pieces if 0 < len(p) <= LONGEST_WORD} | {bytes([b]) for b in range(256)})
 
 
 def fit(docs: DataFrame, pieces: list[bytes], languages: list[str], text_column: str = "text",
