@@ -8,6 +8,7 @@ without a country code.  It learns from the small labelled table below.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 REACH = 60  # characters on both sides of a digit or @ that the model looks at
+LONG = 20 * REACH  # a longer stretch ends at the next place that no number crosses
+BETWEEN = re.compile(r"[,;|]|[^\W\d_]{2,}")
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]|_")
 
 # Made-up training rows; personal data stands in [kind ...].
@@ -63,6 +66,70 @@ see @ the corner of 5th street
 a = b + 10 * ( 20 - 3 )
 population 83 200 000 in 2021
 the code 8842 - 11 is old
+[phone 555-210-4477]
+[phone (555) 318-2204]
+[phone 555.771.3920]
+[phone 555 210 4477]
+[phone 030 4455 9182]
+[phone 0171-5558821]
+[phone 020 7946 0958]
+[phone 555-210-4477], [phone 555-318-2204], [phone 555-771-3920]
+[phone (555) 210-4477]; [phone (555) 318-2204]
+[phone 020 7946 0958], [phone 030 4455 9182]
+Ann Lee [phone 555-210-4477]
+Ann Lee, [phone 555-210-4477], Leeds
+Ann Lee: [phone (555) 318-2204]
+Office - [phone 020 7946 0958]
+Bob [phone 0171-5558821] Carl [phone 0172-5554410]
+we can be found under [phone 555-318-2204].
+her mobile, [phone 0171 5558821], is new
+any questions? [phone 555-210-4477]!
+the office ([phone 555-210-4477]) opens at 9
+[email info@localhost]
+Ann Lee, [email ann@intranet], Leeds
+reach [email root@mailhost] or [email admin@mailhost] for access
+[ip 10.20.30.40:443]
+card [card 4111.1111.1111.1111], valid to 12/27
+[card 4111 1111 1111 1111]
+2024-05-12
+12.05.2024
+2024-05-12, 2024-05-13, 2024-05-14
+2024-05-12 14:30:05 started
+1998-2004
+1,299.00
+112-118, 240-251, 300-312
+15 000 000
+10 000, 20 000, 30 000
+3.11.2
+978-3-16-148410-0
+isbn 978-0-306-40615-7, second edition
+0-306-40615-2
+the vote was 215-210 in 2019
+results: 3-1, 2-2, 0-4
+section 12.4.1, table 3
+in 1914-1918 and 1939-1945
+lat 52.5200, lon 13.4050
+52.520008 13.404954
+part no. 4410-22-817 fits
+invoice 2024-000-1187 was paid
+order 113-5558821-2204417 left the shop
+1 2 3 4 5 6 7 8 9 10
+100 200 300 400
+x = 120 - 45 - 30
+between 555 and 771 people came
+room 210, 4477 steps away
+$ 1 250 000 in 2021, $ 1 400 000 in 2022
+at 10:30, 11:45 and 12:15
+ratio 16:9, 1920x1080 pixels
+@ann and @bob wrote
+[phone 555-210-4477] and [phone 555-318-2204] and [phone 555-771-3920]
+[phone 020 7946 0958] or [phone 030 4455 9182] or [phone 040 5551 2900]
+office: [phone 020 7946 0958]
+her new one: [phone 0171 555 8821], since May
+key = " 7702344ead31d5951ffa62 " ;
+commit 4410227b9 and 88213304cafe12
+file a5558821.txt, img_20240512.jpg
+meet @ 10 or @ 12
 """
 
 
@@ -190,6 +257,48 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """Parts of the text around digits and @, each within a line; none begins or ends inside a number."""
+    near: list[list[int]] = []
+    line = last = 0
+    for m in re.finditer("[0-9@]+", text):
+        newline = text.rfind("\n", last, m.start()) + 1
+        line = max(line, newline)
+        a, b = max(line, m.start() - REACH), m.end() + REACH
+        if near:
+            near[-1][1] = min(near[-1][1], newline or len(text))
+        gap = BETWEEN.search(text, last, m.start()) if near and m.end() - near[-1][0] > LONG else None
+        if gap and a < near[-1][1]:
+            near[-1][1] = a = gap.end()
+        if near and a < near[-1][1]:
+            near[-1][1] = b
+        else:
+            near.append([a, b])
+        last = m.end()
+    if near:
+        end = text.find("\n", last)
+        near[-1][1] = min(near[-1][1], end if end >= 0 else len(text))
+    return [(a, b) for a, b in near]
+
+
+def _merged(spans: list[tuple]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the parts that ``spans`` cover, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end, _ in sorted(spans, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _meets(covered: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    at = bisect_right(covered[1], start)
+    return at < len(covered[0]) and covered[0][at] < end
+
+
 def find_spans(texts: list[str], model: ShapeModel) -> list[list[tuple[str, int, int, bool]]]:
     """Spans of each text in order of start and kind; the last field tells the certain ones."""
     found, places, sequences = [], [], []
@@ -198,17 +307,11 @@ def find_spans(texts: list[str], model: ShapeModel) -> list[list[tuple[str, int,
         if not re.search("[0-9@]", text):
             continue
         found[row] = [(*span, True) for span in certain_spans(text)]
-        near: list[list[int]] = []
-        for m in re.finditer("[0-9@]+", text):
-            a, b = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
-            if near and a <= near[-1][1] and b - near[-1][0] < 20 * REACH:
-                near[-1][1] = b
-            else:
-                near.append([a, b])
-        for a, b in near:
+        for a, b in _stretches(text):
             spans, features = _features(text[a:b])
             places.append((row, a, spans))
             sequences.append(features)
+    certain = [_merged(spans) for spans in found]
     order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
     for part in (order[i:i + 256] for i in range(0, len(order), 256)):
         for i, labels in zip(part, model.label([sequences[i] for i in part])):
@@ -221,7 +324,7 @@ def find_spans(texts: list[str], model: ShapeModel) -> list[list[tuple[str, int,
                 digits = sum(c.isdigit() for c in value)
                 if (labels[a] and {"email": "@" in value[1:-1], "ip": value.count(".") == 3 and digits >= 4,
                                    "card": 14 <= digits <= 19 and _luhn(re.sub("[^0-9]", "", value)), "phone": 7 <= digits <= 15}[kind]
-                        and not any(s < end and start < e for _, s, e, _ in found[row])):
+                        and not _meets(certain[row], start, end)):
                     found[row].append((kind, start, end, False))
     return [sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])) for spans in found]
 
