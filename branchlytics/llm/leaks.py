@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from branchlytics.llm.common import Fingerprints, mix, saved, slices, word_bounds, word_text
 
-ITEMS_PER_INDEX = 20_000  # larger benchmarks are searched in parts, so an index always fits a task
+ITEMS_PER_INDEX = 20_000  # larger benchmarks are searched in parts, so an index always fits a task; the result is the same
 LEAST_WORDS = 8  # shorter items must occur word for word
 GRAM = 3
 BLOCK = 64
@@ -38,27 +39,29 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return value
 
 
+def _words(prints: Fingerprints, text: str) -> np.ndarray:
+    data = np.frombuffer((text or "").lower().encode(), np.uint8)
+    prints.load(data)
+    start, end, _ = word_bounds(data, np.array([0, len(data)]))
+    return prints(start, end)
+
+
 class ItemIndex:
     """BM25 impacts of the items' terms, each as a share of the item's own score.
 
-    ``short`` has the items of fewer than ``LEAST_WORDS`` words, by number of words
-    and fingerprint of them all.
+    ``total`` and ``mean`` are the number of items of at least ``LEAST_WORDS`` words and
+    their mean length, ``documents`` tells how many of them have a term.  All three cover
+    the whole benchmark, of which ``items`` may be a part.  ``short`` has the items of
+    fewer words, by number of words and fingerprint of them all.
     """
 
-    def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple], total: int, mean: float, documents: dict[int, int], k1: float = 1.2, b: float = 0.75):
         prints = Fingerprints()
-
-        def words(text: str) -> np.ndarray:
-            data = np.frombuffer((text or "").lower().encode(), np.uint8)
-            prints.load(data)
-            start, end, _ = word_bounds(data, np.array([0, len(data)]))
-            return prints(start, end)
-
         self.ids, texts = [], []
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item, question, answer in items:
-            q, a = words(question), words(answer)
+            q, a = _words(prints, question), _words(prints, answer)
             whole = np.concatenate([q, a])
             if 0 < len(whole) < LEAST_WORDS:
                 self.short[len(whole)][int(_runs(whole, len(whole))[0])].append(item)
@@ -70,12 +73,10 @@ class ItemIndex:
         self.short = {length: dict(found) for length, found in self.short.items()}
         self.longest = max(map(len, texts), default=1)
         counts = [Counter(t.tolist()) for t in texts]
-        documents = Counter(t for c in counts for t in c)
-        mean = sum(map(len, texts)) / max(1, len(texts))
         postings = defaultdict(list)
         for i, c in enumerate(counts):
             norm = k1 * (1 - b + b * len(texts[i]) / mean)
-            impact = {t: math.log(1 + (len(texts) - documents[t] + 0.5) / (documents[t] + 0.5)) * n * (k1 + 1) / (n + norm)
+            impact = {t: math.log(1 + (total - documents[t] + 0.5) / (documents[t] + 0.5)) * n * (k1 + 1) / (n + norm)
                       for t, n in c.items()}
             own = sum(impact.values())
             for t, x in impact.items():
@@ -215,12 +216,38 @@ def _clean(index: ItemIndex, threshold: float, overlap: float):
     return run
 
 
-def _indexes(items: DataFrame, item_column: str) -> list[ItemIndex]:
-    stored = saved(items.select(item_column, word_text(F.col("question")).alias("question"), word_text(F.col("answer")).alias("answer")), "test-items")
-    parts = math.ceil(stored.count() / ITEMS_PER_INDEX)
-    chosen = F.pmod(F.xxhash64(item_column, "question"), F.lit(parts))
-    indexes = (ItemIndex([tuple(r) for r in stored.where(chosen == part).collect()]) for part in range(parts))
-    return [index for index in indexes if index.ids or index.short]
+def _terms(batches):
+    """Number of words and distinct terms of each item that is long enough for the index."""
+    prints = Fingerprints()
+    for batch in batches:
+        part, words, terms = [], [], []
+        for number, question, answer in zip(*(batch.column(c).to_pylist() for c in ("part", "question", "answer"))):
+            whole = np.concatenate([_words(prints, question), _words(prints, answer)])
+            if len(whole) >= LEAST_WORDS:
+                part.append(number)
+                words.append(len(whole))
+                terms.append(np.unique(whole).view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(words, pa.int64()), pa.array(terms, pa.list_(pa.int64()))],
+                                         names=["part", "words", "terms"])
+
+
+def item_indexes(items: DataFrame, item_column: str) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items, one at a time, weighted by the terms of the whole benchmark."""
+    parts = max(1, math.ceil(items.count() / ITEMS_PER_INDEX))
+    chosen = F.pmod(F.xxhash64(item_column, "question"), F.lit(parts)).cast("int")
+    stored = saved(items.select(F.col(item_column).alias("item"), word_text(F.col("question")).alias("question"),
+                                word_text(F.col("answer")).alias("answer"), chosen.alias("part")), "test-items")
+    terms = saved(stored.drop("item").mapInArrow(_terms, "part int, words long, terms array<long>"), "test-terms")
+    total, mean = terms.agg(F.count("*"), F.avg("words")).first()
+    having = terms.select("part", F.explode("terms").alias("term"))
+    counts = having.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    counts = saved(counts, "term-counts") if parts > 1 else counts
+    for part in range(parts):
+        found = counts.where(F.array_contains("parts", part)).select("term", "n").toArrow()
+        documents = dict(zip(found["term"].to_numpy().view(np.uint64).tolist(), found["n"].to_pylist()))
+        index = ItemIndex([tuple(r) for r in stored.where(F.col("part") == part).drop("part").collect()], total, mean or 1.0, documents)
+        if index.ids or index.short:
+            yield index
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
@@ -239,9 +266,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     texts = docs.select(F.col(id_column).alias("id"), word_text(F.col(text_column)).alias("text"))
     item_type = to_arrow_type(items.schema[item_column].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
-    for number, index in enumerate(_indexes(items, item_column)):
-        hits = texts.mapInArrow(_pairs(index, threshold, overlap, item_type), schema)
-        found = found.unionByName(hits) if number else hits
+    for index in item_indexes(items, item_column):  # each part's hits are stored, so one index is held at a time
+        found = found.unionByName(saved(texts.mapInArrow(_pairs(index, threshold, overlap, item_type), schema), "leaks"))
     return (found.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
             .agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap"))))
 
@@ -249,7 +275,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
 def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
                 text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that contain no test item, with all their columns; rules as in ``find_leaks``."""
-    for index in _indexes(items, item_column):
+    for index in item_indexes(items, item_column):
         text = word_text(F.col(text_column)).alias("__text")
         docs = docs.select(text, "*").mapInArrow(_clean(index, threshold, overlap), docs.schema)
     return docs
