@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from branchlytics.llm.common import Fingerprints, mix, saved, slices, text_key, word_bounds, word_text
+from branchlytics.llm.common import Fingerprints, free_name, mix, saved, slices, text_key, word_bounds, word_text
 
 BANDS, ROWS = 24, 4  # finds a pair of similarity 0.8 with probability 1 - 3e-6
 COUNTERS = 1 << 20
@@ -248,7 +248,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     """One row of each class of near duplicates, that of the least id, with all its columns."""
     classes = near_duplicates(docs, words, similarity, id_column=id_column, text_column=text_column)
     # a hash of the id, as null ids must meet too
+    home, key = free_name(docs, "home"), free_name(docs, "key")
     chosen = (classes.groupBy("class_id").agg(F.min(F.struct(F.col(id_column).alias("id"), "text_key")).alias("best"))
-              .select(F.xxhash64("best.id").alias("__id"), F.col("best.text_key").alias("__key")))
-    marked = docs.withColumns({"__id": F.xxhash64(id_column), "__key": text_key(F.col(text_column))})
-    return (marked.join(chosen, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).drop("__id", "__key"))
+              .select(F.xxhash64("best.id").alias(home), F.col("best.text_key").alias(key)))
+    marked = docs.withColumns({home: F.xxhash64(id_column), key: text_key(F.col(text_column))})
+    return marked.join(chosen, [home, key], "left_semi").dropDuplicates([home, key]).drop(home, key)

@@ -89,13 +89,13 @@ def _features(batches):
                 batch.column(1)], names=["features", "good"])
 
 
-def _score(model):
+def _score(model, score_column: str):
     def run(batches):
         prints = Fingerprints()
         for batch in batches:
             scores = [predict(model, text_features(prints, data, rows)) for _, _, data, rows in slices(batch.column(0))]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                                             names=[*batch.schema.names[1:], "quality_score"])
+                                             names=[*batch.schema.names[1:], score_column])
 
     return run
 
@@ -124,8 +124,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, id_column: str = "doc_id",
-                  text_column: str = "text", label_column: str = "quality") -> DataFrame:
-    """All rows and columns of ``docs`` with ``quality_score``, from 0 (bad) to 1 (good).
+                  text_column: str = "text", label_column: str = "quality", score_column: str = "quality_score") -> DataFrame:
+    """All rows and columns of ``docs`` with ``score_column``, from 0 (bad) to 1 (good); it replaces one of that name.
 
     ``labels`` marks good texts with 1; ids labelled twice count as good if any label
     is.  Only the text decides a score; null counts as empty and is scored too.
@@ -133,6 +133,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     """
     model = learn_quality(docs, labels, sample_rows, id_column, text_column, label_column)
     if model is None:
-        return docs.withColumn("quality_score", F.lit(0.5))
-    schema = docs.drop("quality_score").schema.add("quality_score", "double")
-    return docs.drop("quality_score").select(F.coalesce(F.col(text_column), F.lit("")).alias("__text"), "*").mapInArrow(_score(model), schema)
+        return docs.withColumn(score_column, F.lit(0.5))
+    schema = docs.drop(score_column).schema.add(score_column, "double")
+    return docs.drop(score_column).select(F.coalesce(F.col(text_column), F.lit("")).alias("__text"), "*").mapInArrow(_score(model, score_column), schema)

@@ -1,6 +1,7 @@
 """Each corpus operator against a brute-force version on small rows made up for the test."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -207,6 +208,69 @@ def test_personal_data_spans(spark, empty):
     assert personal.find_personal_data(empty).count() == 0
 
 
+# Made-up rows that the model doesn't learn from; personal data stands in [kind ...].
+UNSEEN = """
+please dial [phone 555-882-1034] after six
+Maria Gomez [phone (212) 555-0187]
+our new number: [phone 0161 496 0735]
+Kontakt: [phone 0221-4710998] oder Fax
+dentist [phone 555.019.2288], plumber [phone 555.019.7731]
+[phone 212-555-0187]
+emergency line [phone 555 019 2288]!
+for Ms Okafor try [phone 555-019-3390] or [phone 555-019-3391]
+you may write to [email webmaster@intranet]
+the fair ran 2019-06-11 to 2019-06-14
+it has 12 400 000 inhabitants and 3 airports
+isbn 978-1-86197-876-9
+won 6-4, 3-6, 7-5
+in the years 2001-2009
+chapters 3.1.4 to 3.2.10
+the bill of 2 310.50 is due on 03.11.2022
+article 12-441-7 is out of stock
+"""
+
+
+@pytest.fixture(scope="module")
+def shape_model():
+    return personal.ShapeModel()
+
+
+def test_personal_data_in_unseen_rows(shape_model):
+    found = false = wanted = 0
+    for line in UNSEEN.strip().splitlines():
+        text, want = "", set()
+        for piece in re.split(r"(\[\w+ [^\]]+\])", line):
+            kind, _, value = piece[1:-1].partition(" ") if piece[:1] == "[" else ("", "", piece)
+            want |= {(kind, len(text), len(text) + len(value))} if kind else set()
+            text += value
+        got = {s[:3] for s in personal.find_spans([text], shape_model)[0]}
+        found, false, wanted = found + len(got & want), false + len(got - want), wanted + len(want)
+    assert found >= 0.8 * wanted and false <= 0.1 * wanted
+
+
+def test_most_likely_labels_match_all_labellings(shape_model):
+    for text in ("call 555-019", "a@b.c 12", "10.0.0.7", "card 4111 1111"):
+        features = personal._features(text)[1]
+        own = np.array([sum(shape_model.weights[shape_model.number.get(f, 0)] for f in token) for token in features])
+        score = lambda path: sum(own[range(len(path)), path]) + sum(shape_model.moves[path[:-1], path[1:]])
+        best = max(itertools.product(range(len(personal.KINDS) + 1), repeat=len(features)), key=lambda path: score(np.array(path)))
+        assert shape_model.label([features, features[:1]])[0].tolist() == list(best)
+
+
+@pytest.mark.parametrize("between", ["\n", ", ", " and ", "; ring "])
+def test_long_lists_of_numbers_are_read_whole(shape_model, between):
+    numbers = [f"555-{i % 900 + 100}-{i % 9000 + 1000}" for i in range(3000)]
+    text = between.join(numbers) + between + "+1 (555) 010-2377"
+    spans = personal.find_spans([text], shape_model)[0]
+    assert [text[start:end] for _, start, end, _ in spans] == [*numbers, "+1 (555) 010-2377"]
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    rows = [(1, prose(1, 60), "a", "b", "c", "d"), (2, prose(1, 60), "a", "b", "c", "d"), (3, prose(2, 60), None, "b", "c", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, __id string, __key string, home string, key string")
+    assert sorted(near.drop_near_duplicates(docs).collect()) == [docs.collect()[0], docs.collect()[2]]
+
+
 def test_leaks_are_found_whole(spark, docs, empty):
     items = [(i, prose(500 + i, 12 + 3 * i)) for i in range(20)] + [(90, None), (91, "too short")]
     table = leaks.split_items(spark.createDataFrame(items, "item_id int, text string"))
@@ -233,10 +297,23 @@ def test_short_test_items_are_found_word_for_word(spark):
     assert {r.doc_id for r in leaks.find_leaks(docs, table.where("item_id = 6")).collect()} == {6}
 
 
-def test_wand_finds_all_items_above_the_threshold():
+def test_parts_of_a_large_benchmark_score_like_one_index(spark, monkeypatch):
+    items = [(i, prose(500 + i % 25, 12 + 3 * (i % 25)), "answer " + prose(600 + i, 9)) for i in range(40)] + [(90, "too", "short"), (91, None, None)]
+    table = spark.createDataFrame(items, "item_id int, question string, answer string")
+    rows = [(i, prose(900 + i, 30) + " " + items[i][1] + " " + items[i][2][:len(items[i][2]) - 6 * (i % 3)]) for i in range(40)] + [(40, "far too short")]
+    held = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(tuple(r) for r in leaks.find_leaks(held, table).collect())
+    assert len({r[0] for r in whole}) >= 35 and (40, 90, 1.0, 1.0, 1.0) in whole
+    monkeypatch.setattr(leaks, "ITEMS_PER_INDEX", 9)
+    parts = sorted(tuple(r) for r in leaks.find_leaks(held, table).collect())
+    assert [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert np.allclose([r[2:] for r in parts], [r[2:] for r in whole])
+
+
+def test_wand_finds_all_items_above_the_threshold(spark):
     chance = random.Random(4)
     items = [(i, " ".join(chance.choices(WORDS, k=12)), " ".join(chance.choices(WORDS, k=6))) for i in range(300)]
-    index = leaks.ItemIndex(items)
+    index, = leaks.item_indexes(spark.createDataFrame(items, "item_id int, question string, answer string"), "item_id")
     for _ in range(40):
         terms = sorted(chance.sample(range(len(index.terms)), 30))
         score = Counter()

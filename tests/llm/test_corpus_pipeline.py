@@ -34,3 +34,10 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert corpus_pipeline.STAGES[-1][1](spark, none, folder).count() == 0
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept)
+
+
+def test_a_users_own_quality_score_stays(spark, tmp_path):
+    docs = spark.createDataFrame([(i, prose(i), "mine") for i in range(40)], "doc_id long, text string, quality_score string")
+    spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and {r.quality_score for r in kept.collect()} == {"mine"}
