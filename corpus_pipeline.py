@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from branchlytics.llm import leaks, near, packing, personal, quality
-from branchlytics.llm.common import saved
+from branchlytics.llm.common import free_name, saved
 
 LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    scored = quality.score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), score_column=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
